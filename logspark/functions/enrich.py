@@ -119,3 +119,69 @@ def enrich_log_lines(df: DataFrame, tz: str = "UTC") -> DataFrame:
         derived[c].alias(c) for c in LOG_TABLE_COLUMNS[len(EVENT_COLUMNS):]
     ]
     return df.select(*cols)
+
+
+# DuckDB statement of the enrichment, over a ``log_lines`` view: the same
+# rules, written independently, used by the tests as an oracle.
+LOG_TABLE_SQL = r"""
+log_table AS (
+  SELECT message_type, owner, log_group, log_stream, subscription_filters, event_id, event_timestamp,
+    event_message, event_time, request_id, duration_ms, billed_duration_ms, memory_size_mb,
+    max_memory_used_mb, init_duration_ms,
+    CASE WHEN is_obj THEN json_extract_string(event_message, '$.ts') END AS app_ts,
+    CASE WHEN is_obj THEN json_extract_string(event_message, '$.source') END AS source,
+    CASE WHEN is_obj THEN json_extract_string(event_message, '$.path') END AS path,
+    CASE WHEN is_obj THEN json_extract_string(event_message, '$.method') END AS method,
+    CASE WHEN is_obj THEN json_extract_string(event_message, '$.body') END AS body,
+    CASE WHEN is_obj THEN TRY_CAST(regexp_replace(json_extract_string(event_message, '$.status'),
+      '\.[0-9]+$', '') AS INTEGER) END AS status,
+    CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month,
+    CAST(day(event_time) AS INTEGER) AS day, CAST(hour(event_time) AS INTEGER) AS hour
+  FROM (
+    SELECT *,
+      make_timestamp(CAST(floor(event_timestamp / 1000.0) AS BIGINT) * 1000000) AS event_time,
+      nullif(regexp_extract(event_message, 'RequestId: ([a-f0-9\-]+)', 1), '') AS request_id,
+      TRY_CAST(nullif(regexp_extract(event_message, 'Duration: ([0-9.]+) ms', 1), '') AS DOUBLE) AS duration_ms,
+      TRY_CAST(nullif(regexp_extract(event_message, 'Billed Duration: ([0-9.]+) ms', 1), '') AS DOUBLE)
+        AS billed_duration_ms,
+      TRY_CAST(nullif(regexp_extract(event_message, 'Memory Size: ([0-9]+) MB', 1), '') AS INTEGER)
+        AS memory_size_mb,
+      TRY_CAST(nullif(regexp_extract(event_message, 'Max Memory Used: ([0-9]+) MB', 1), '') AS INTEGER)
+        AS max_memory_used_mb,
+      TRY_CAST(nullif(regexp_extract(event_message, 'Init Duration: ([0-9.]+) ms', 1), '') AS DOUBLE)
+        AS init_duration_ms,
+      coalesce(ltrim(event_message, ' ' || chr(9) || chr(10) || chr(13)) LIKE '{%'
+        AND json_valid(event_message), false) AS is_obj
+    FROM log_lines
+  )
+)
+"""
+
+LOG_TABLE_COLUMNS_SQL = (
+    "message_type, owner, log_group, log_stream, subscription_filters, event_id, event_timestamp, "
+    "event_message, event_time, request_id, duration_ms, billed_duration_ms, memory_size_mb, "
+    "max_memory_used_mb, init_duration_ms, app_ts, source, path, method, body, status, year, month, day, hour"
+)
+
+ENRICH_LOG_LINES_SQL = f"WITH {LOG_TABLE_SQL} SELECT {LOG_TABLE_COLUMNS_SQL} FROM log_table"
+WITH_EVENT_TIME_SQL = (
+    f"WITH {LOG_TABLE_SQL} SELECT message_type, owner, log_group, log_stream, subscription_filters, "
+    "event_id, event_timestamp, event_message, event_time FROM log_table"
+)
+WITH_REQUEST_ID_SQL = (
+    f"WITH {LOG_TABLE_SQL} SELECT message_type, owner, log_group, log_stream, subscription_filters, "
+    "event_id, event_timestamp, event_message, request_id FROM log_table"
+)
+WITH_REPORT_METRICS_SQL = (
+    f"WITH {LOG_TABLE_SQL} SELECT message_type, owner, log_group, log_stream, subscription_filters, "
+    "event_id, event_timestamp, event_message, duration_ms, billed_duration_ms, memory_size_mb, "
+    "max_memory_used_mb, init_duration_ms FROM log_table"
+)
+WITH_APP_FIELDS_SQL = (
+    f"WITH {LOG_TABLE_SQL} SELECT message_type, owner, log_group, log_stream, subscription_filters, "
+    "event_id, event_timestamp, event_message, app_ts, source, path, method, body, status FROM log_table"
+)
+WITH_TIME_PARTITIONS_SQL = (
+    f"WITH {LOG_TABLE_SQL} SELECT message_type, owner, log_group, log_stream, subscription_filters, "
+    "event_id, event_timestamp, event_message, event_time, year, month, day, hour FROM log_table"
+)

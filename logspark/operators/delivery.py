@@ -4,13 +4,15 @@ These read delivered log lines (with ``arrival_time``) and report on how the
 logs arrived rather than what they say.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logspark.functions.enrich import LOG_TABLE_SQL
 from logspark.functions.time import local_date, whole_seconds
 from logspark.schema import DELIVERY_TZ, EVENT_COLUMNS
 
-DATA = F.col("message_type") == F.lit("DATA_MESSAGE")
+def _data() -> Column:
+    return F.col("message_type") == F.lit("DATA_MESSAGE")
 
 
 def dedupe_log_events(df: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def late_arrivals(df: DataFrame, tz: str = DELIVERY_TZ) -> DataFrame:
 def owner_accounts(df: DataFrame) -> DataFrame:
     """Data lines per (account, log group), with the first and last event time."""
     return (
-        df.where(DATA)
+        df.where(_data())
         .groupBy("owner", "log_group")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -99,7 +101,7 @@ def stream_activity(df: DataFrame) -> DataFrame:
     by (group, stream, request id), so a hot stream spreads over many tasks.
     """
     return (
-        df.where(DATA)
+        df.where(_data())
         .groupBy("log_group", "log_stream")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
@@ -117,7 +119,7 @@ def orphan_log_groups(df: DataFrame, log_groups: DataFrame) -> DataFrame:
     two small relations.
     """
     seen = (
-        df.where(DATA & (F.col("log_group") != F.lit("")))
+        df.where(_data() & (F.col("log_group") != F.lit("")))
         .groupBy("log_group")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
@@ -127,3 +129,49 @@ def orphan_log_groups(df: DataFrame, log_groups: DataFrame) -> DataFrame:
     )
     known = log_groups.select("log_group").where(F.col("log_group").isNotNull())
     return seen.join(known, "log_group", "left_anti")
+
+
+# DuckDB statements of the delivery reports, used by the tests.
+_MS = "make_timestamp({} * 1000)"
+
+DEDUPE_LOG_EVENTS_SQL = (
+    "SELECT message_type, owner, log_group, log_stream, subscription_filters, event_id, event_timestamp, "
+    "event_message, min(arrival_time) AS arrival_time FROM log_lines GROUP BY ALL"
+)
+DUPLICATE_DELIVERY_REPORT_SQL = (
+    "SELECT event_id, CAST(count(*) AS BIGINT) AS n_copies, "
+    "CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM log_lines d WHERE d.event_id = l.event_id)) AS BIGINT) "
+    "AS n_exact, min(arrival_time) AS first_arrival, max(arrival_time) AS last_arrival, "
+    "min(log_group) AS log_group FROM log_lines l WHERE event_id IS NOT NULL AND event_id <> '' "
+    "GROUP BY event_id HAVING count(*) > 1"
+)
+CONTROL_MESSAGE_SUMMARY_SQL = (
+    "SELECT CAST(make_timestamp(CAST(floor(event_timestamp / 1000.0) AS BIGINT) * 1000000) AS DATE) AS day, "
+    "message_type, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT owner) AS INTEGER) AS n_owners "
+    "FROM log_lines WHERE message_type IS DISTINCT FROM 'DATA_MESSAGE' GROUP BY 1, 2"
+)
+OWNER_ACCOUNTS_SQL = (
+    "SELECT owner, log_group, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"{_MS.format('min(event_timestamp)')} AS first_event, {_MS.format('max(event_timestamp)')} AS last_event "
+    "FROM log_lines WHERE message_type = 'DATA_MESSAGE' GROUP BY 1, 2"
+)
+ORPHAN_LOG_GROUPS_SQL = (
+    "SELECT log_group, CAST(count(*) AS BIGINT) AS n_lines, "
+    f"{_MS.format('min(event_timestamp)')} AS first_event, {_MS.format('max(event_timestamp)')} AS last_event "
+    "FROM log_lines WHERE message_type = 'DATA_MESSAGE' AND log_group <> '' "
+    "AND log_group NOT IN (SELECT log_group FROM log_groups WHERE log_group IS NOT NULL) GROUP BY 1"
+)
+LATE_ARRIVALS_SQL = (
+    "WITH t AS (SELECT CAST(make_timestamp(event_timestamp * 1000) + INTERVAL 9 HOUR AS DATE) AS day, "
+    "CAST(CAST(arrival_time AS TIMESTAMP) + INTERVAL 9 HOUR AS DATE) AS arrival_day, "
+    "(epoch_us(arrival_time) - event_timestamp * 1000) / 3.6e9 AS lag FROM log_lines) "
+    "SELECT day, CAST(count_if(arrival_day > day) AS BIGINT) AS n_late, "
+    "CAST(max(CASE WHEN arrival_day > day THEN lag END) AS DOUBLE) AS max_lag_hours, "
+    "CAST(count(*) AS BIGINT) AS n_rows FROM t GROUP BY day HAVING count_if(arrival_day > day) > 0"
+)
+STREAM_ACTIVITY_SQL = (
+    f"WITH {LOG_TABLE_SQL} SELECT log_group, log_stream, CAST(count(*) AS BIGINT) AS n_lines, "
+    "CAST(count(DISTINCT request_id) AS BIGINT) AS n_requests, "
+    f"{_MS.format('min(event_timestamp)')} AS first_event, {_MS.format('max(event_timestamp)')} AS last_event "
+    "FROM log_table WHERE message_type = 'DATA_MESSAGE' GROUP BY 1, 2"
+)

@@ -8,6 +8,7 @@ partitioned table prunes whole directories.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logspark.functions.enrich import LOG_TABLE_COLUMNS_SQL, LOG_TABLE_SQL
 from logspark.functions.time import day_bounds, hour_key, hour_key_of_epoch, to_epoch_seconds
 from logspark.operators.joins import broadcast_if_small
 
@@ -92,3 +93,26 @@ def retention_by_group(df: DataFrame, log_groups: DataFrame, as_of, max_groups:
         )
     )
     return joined.where(keep).select(*df.columns)
+
+
+# DuckDB statements of the filters at their example parameters (UTC day
+# 2026-02-15, retention as of 2026-03-01 00:00 UTC), used by the tests.
+FILTER_DAY_SQL = (
+    f"WITH {LOG_TABLE_SQL} SELECT {LOG_TABLE_COLUMNS_SQL} FROM log_table "
+    "WHERE event_time >= TIMESTAMP '2026-02-15 00:00:00' AND event_time < TIMESTAMP '2026-02-16 00:00:00'"
+)
+FILTER_OUTCOMES_SQL = (
+    f"WITH {LOG_TABLE_SQL} SELECT {LOG_TABLE_COLUMNS_SQL} FROM log_table "
+    "WHERE message_type = 'DATA_MESSAGE' AND status IS NOT NULL"
+)
+SELECT_LOG_GROUP_SQL = "SELECT * FROM log_lines WHERE log_group = '/aws/lambda/orders-edge-fn'"
+APPLY_RETENTION_SQL = (
+    f"WITH {LOG_TABLE_SQL} SELECT {LOG_TABLE_COLUMNS_SQL} FROM log_table "
+    "WHERE event_time >= TIMESTAMP '2026-02-22 00:00:00'"
+)
+RETENTION_BY_GROUP_SQL = (
+    f"WITH {LOG_TABLE_SQL} SELECT {', '.join('t.' + c.strip() for c in LOG_TABLE_COLUMNS_SQL.split(','))} "
+    "FROM log_table t LEFT JOIN log_groups g ON t.log_group = g.log_group "
+    "WHERE g.log_group IS NULL OR g.retention_days IS NULL "
+    "OR t.event_time >= TIMESTAMP '2026-03-01 00:00:00' - g.retention_days * INTERVAL 1 DAY"
+)

@@ -234,3 +234,15 @@ def table_exists(spark: SparkSession, table: str) -> bool:
         return spark.catalog.tableExists(table)
     except AnalysisException:
         return False
+
+
+# DuckDB statement of the partition report (UTC), used by the tests.
+PARTITION_ROW_COUNTS_SQL = (
+    "WITH t AS (SELECT make_timestamp(CAST(floor(event_timestamp / 1000.0) AS BIGINT) * 1000000) AS et, "
+    "log_group, event_message FROM log_lines) "
+    "SELECT CAST(year(et) AS INTEGER) AS year, CAST(month(et) AS INTEGER) AS month, "
+    "CAST(day(et) AS INTEGER) AS day, CAST(hour(et) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS n_rows, "
+    "CAST(count(DISTINCT log_group) AS INTEGER) AS n_groups, "
+    "CAST(coalesce(sum(octet_length(encode(event_message))), 0) AS BIGINT) AS n_bytes_messages "
+    "FROM t GROUP BY 1, 2, 3, 4"
+)
