@@ -86,11 +86,33 @@ def write_log_table(df: DataFrame, table: str, mode: str = "replace") -> None:
     _run_write(table, lambda: writer.saveAsTable(table))
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder holding a table's files, from the catalog."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if row[0] == "Location":
+            return row[1]
+    raise ValueError(f"{table} has no location")
+
+
 def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace exactly the hour partitions present in ``df``; others stay untouched."""
+    """Replace exactly the hour partitions present in ``df``; others stay untouched.
+
+    Dynamic partition overwrite is requested on the write itself (a path
+    write honours the per-write option), so no session setting changes; the
+    catalog then learns about new partitions and drops cached listings.
+    """
+    spark = df.sparkSession
+    location = table_location(spark, table)
     rows = log_table_rows(df).hint("rebalance", *PARTITION_COLUMNS)
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    _run_write(table, lambda: writer.insertInto(table, overwrite=True))
+    writer = (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .format("parquet")
+        .partitionBy(*PARTITION_COLUMNS)
+    )
+    _run_write(table, lambda: writer.save(location))
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
 
 
 def attach_log_table(spark: SparkSession, name: str, location: str) -> DataFrame:
@@ -211,11 +233,9 @@ def compact_log_table(spark: SparkSession, table: str, min_files: int = 2,
         key = hour_key(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
         part = spark.table(table).where(key.isin(keys))
         staged = part.checkpoint(eager=True)
-        # Rebalance groups each hour into as few files as the advisory size allows,
-        # and splits an oversized hour instead of writing it from one task.
-        target = staged.hint("rebalance", *PARTITION_COLUMNS)
-        writer = log_table_rows(target).write.option("partitionOverwriteMode", "dynamic")
-        _run_write(table, lambda: writer.insertInto(table, overwrite=True))
+        # The rebalance inside groups each hour into as few files as the advisory
+        # size allows, and splits an oversized hour instead of writing it from one task.
+        overwrite_partitions(staged, table)
     spark.catalog.refreshTable(table)
     return len(chosen)
 
