@@ -82,7 +82,7 @@ def quarantine_bad_objects(objects: DataFrame, quarantine_path: str | None = Non
     bad = per.select("object_path", "length", reason.alias("reason")).where(F.col("reason").isNotNull())
     if quarantine_path is not None:
         # Only the bad files' bytes are written; the join key is the (few) bad paths.
-        keys = bad.select("object_path", "reason")
-        aside = objects.select("object_path", "length", "content").join(keys, "object_path")
+        keys = bad.select("object_path", "length", "reason")
+        aside = objects.select("object_path", "content").join(keys, "object_path")
         aside.write.mode("append").parquet(quarantine_path)
     return bad.select("object_path", "length", "reason")
