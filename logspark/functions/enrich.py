@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logspark.functions.json import is_json_object
-from logspark.functions.time import local_wall_clock, whole_seconds
+from logspark.functions.time import local_wall_clock_ms, whole_seconds_ms
 from logspark.schema import APP_COLUMNS, EVENT_COLUMNS, LOG_TABLE_COLUMNS, REPORT_COLUMNS
 
 # Patterns of the platform's per-invocation log lines.
@@ -31,7 +31,7 @@ def _base(df: DataFrame) -> list[Column]:
 
 
 def event_time_expr(epoch_ms: Column) -> Column:
-    return F.timestamp_seconds(whole_seconds(epoch_ms))
+    return F.timestamp_millis(whole_seconds_ms(epoch_ms))
 
 
 def request_id_expr(message: Column) -> Column:
@@ -82,8 +82,8 @@ def with_app_fields(df: DataFrame) -> DataFrame:
     return df.select(*_base(df), *[fields[c].alias(c) for c in APP_COLUMNS])
 
 
-def partition_exprs(epoch_s: Column, tz: str) -> dict[str, Column]:
-    wall = local_wall_clock(epoch_s, tz)
+def partition_exprs(whole_ms: Column, tz: str) -> dict[str, Column]:
+    wall = local_wall_clock_ms(whole_ms, tz)
     return {
         "year": F.year(wall),
         "month": F.month(wall),
@@ -94,11 +94,11 @@ def partition_exprs(epoch_s: Column, tz: str) -> dict[str, Column]:
 
 def with_time_partitions(df: DataFrame, tz: str = "UTC") -> DataFrame:
     """Add ``event_time`` and its year, month, day and hour on ``tz``'s wall clock."""
-    secs = whole_seconds(F.col("event_timestamp"))
-    parts = partition_exprs(secs, tz)
+    whole = whole_seconds_ms(F.col("event_timestamp"))
+    parts = partition_exprs(whole, tz)
     return df.select(
         *_base(df),
-        F.timestamp_seconds(secs).alias("event_time"),
+        F.timestamp_millis(whole).alias("event_time"),
         *[parts[c].alias(c) for c in ("year", "month", "day", "hour")],
     )
 
@@ -110,11 +110,11 @@ def enrich_log_lines(df: DataFrame, tz: str = "UTC") -> DataFrame:
     row per input row; nothing is filtered or deduplicated.
     """
     msg = F.col("event_message")
-    secs = whole_seconds(F.col("event_timestamp"))
-    derived = {"event_time": F.timestamp_seconds(secs), "request_id": request_id_expr(msg)}
+    whole = whole_seconds_ms(F.col("event_timestamp"))
+    derived = {"event_time": F.timestamp_millis(whole), "request_id": request_id_expr(msg)}
     derived.update(report_metric_exprs(msg))
     derived.update(app_field_exprs(msg))
-    derived.update(partition_exprs(secs, tz))
+    derived.update(partition_exprs(whole, tz))
     cols = [F.col(c) for c in EVENT_COLUMNS] + [
         derived[c].alias(c) for c in LOG_TABLE_COLUMNS[len(EVENT_COLUMNS):]
     ]

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def whole_seconds_ms(epoch_ms: Column) -> Column:
+    """epoch_ms cut down to a whole second (floor), in integer arithmetic."""
+    return epoch_ms - F.pmod(epoch_ms, F.lit(1000))
+
+
 def whole_seconds(epoch_ms: Column) -> Column:
     """floor(epoch_ms / 1000), exact for negative values too."""
-    return F.floor(epoch_ms / F.lit(1000)).cast("bigint")
+    return (whole_seconds_ms(epoch_ms) / F.lit(1000)).cast("bigint")
 
 
 def epoch_ms_to_timestamp(epoch_ms: Column) -> Column:
@@ -28,6 +33,19 @@ def epoch_seconds_to_timestamp(epoch_s: Column) -> Column:
     return F.timestamp_seconds(epoch_s)
 
 
+def local_wall_clock_ms(epoch_ms: Column, tz: str) -> Column:
+    """TIMESTAMP_NTZ wall clock of an epoch-millisecond instant in ``tz``."""
+    utc_ntz = F.timestamp_add("MILLISECOND", epoch_ms, F.expr(_EPOCH_NTZ))
+    if tz.upper() in ("UTC", "Z", "+00:00", "ETC/UTC"):
+        return utc_ntz
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_ntz)
+
+
+def date_of_epoch_ms(epoch_ms: Column, tz: str = "UTC") -> Column:
+    """Calendar date in ``tz`` of an epoch-millisecond instant."""
+    return F.to_date(local_wall_clock_ms(epoch_ms, tz))
+
+
 def local_wall_clock(epoch_s: Column, tz: str) -> Column:
     """TIMESTAMP_NTZ wall clock of an epoch-second instant in ``tz``."""
     utc_ntz = F.timestamp_add("SECOND", epoch_s, F.expr(_EPOCH_NTZ))

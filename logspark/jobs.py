@@ -16,8 +16,19 @@ from logspark.sources import audit, decode, envelopes, raw_objects
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of the folder: ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """One table of the folder: ``<tables_dir>/<name>.parquet``, spread when it splits too coarsely."""
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one large row group reads as a single task, which
+    would serialize all per-row work (regex and JSON extraction, decoding).
+    Inputs with enough splits, as any large table has, are returned as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def log_table(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logspark.functions.enrich import LOG_TABLE_SQL
-from logspark.functions.time import local_date, whole_seconds
+from logspark.functions.time import date_of_epoch_ms, local_date
 from logspark.schema import DELIVERY_TZ, EVENT_COLUMNS
 
 def _data() -> Column:
@@ -51,8 +51,7 @@ def control_message_summary(df: DataFrame) -> DataFrame:
     rows = df.where(
         F.col("message_type").isNull() | (F.col("message_type") != F.lit("DATA_MESSAGE"))
     ).select(
-        F.to_date(F.timestamp_add("SECOND", whole_seconds(F.col("event_timestamp")),
-                                  F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))).alias("day"),
+        date_of_epoch_ms(F.col("event_timestamp")).alias("day"),
         "message_type",
         "owner",
     )

@@ -32,11 +32,23 @@ def data_messages(df: DataFrame) -> DataFrame:
     return df.where(F.col("message_type") == F.lit("DATA_MESSAGE"))
 
 
-def time_range_predicate(start_s: int, end_s: int, partition_tz: str | None = None) -> Column:
-    """event_time in [start_s, end_s); with ``partition_tz`` also a partition-column range."""
+def time_range_predicate(start_s: int, end_s: int, partition_tz: str | None = None,
+                         with_epoch: bool = True) -> Column:
+    """event_time in [start_s, end_s).
+
+    ``with_epoch`` adds the same range on the stored ``event_timestamp``
+    (whole-second event time in range <=> milliseconds in [start, end) x 1000),
+    which Parquet can push down and skip row groups with.  With
+    ``partition_tz`` a range on the hour partition columns is added, which
+    prunes whole partitions of a partitioned table.
+    """
     pred = (F.col("event_time") >= F.timestamp_seconds(F.lit(start_s))) & (
         F.col("event_time") < F.timestamp_seconds(F.lit(end_s))
     )
+    if with_epoch:
+        pred = (F.col("event_timestamp") >= F.lit(start_s * 1000)) & (
+            F.col("event_timestamp") < F.lit(end_s * 1000)
+        ) & pred
     if partition_tz is not None:
         key = hour_key(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
         lo = hour_key_of_epoch(start_s, partition_tz)
@@ -52,7 +64,7 @@ def filter_day(df: DataFrame, day, tz: str = "UTC", partition_tz: str | None = N
     were computed in; when given, a partition predicate is added for pruning.
     """
     start_s, end_s = day_bounds(day, tz)
-    return df.where(time_range_predicate(start_s, end_s, partition_tz))
+    return df.where(time_range_predicate(start_s, end_s, partition_tz, "event_timestamp" in df.columns))
 
 
 def filter_outcomes(df: DataFrame, low: int | None = None, high: int | None = None) -> DataFrame:
@@ -68,7 +80,10 @@ def select_log_group(df: DataFrame, log_group: str) -> DataFrame:
 def apply_retention(df: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Rows with event_time >= as_of - days x 24 h (inclusive); later rows are kept too."""
     cutoff = to_epoch_seconds(as_of) - int(days) * 86400
-    return df.where(F.col("event_time") >= F.timestamp_seconds(F.lit(cutoff)))
+    pred = F.col("event_time") >= F.timestamp_seconds(F.lit(cutoff))
+    if "event_timestamp" in df.columns:
+        pred = (F.col("event_timestamp") >= F.lit(cutoff * 1000)) & pred
+    return df.where(pred)
 
 
 def retention_by_group(df: DataFrame, log_groups: DataFrame, as_of, max_groups: int = 100000) -> DataFrame:

@@ -15,11 +15,13 @@ nothing.  ``mode="replace"`` replaces the whole table with the batch.
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspark.functions.enrich import enrich_log_lines
 from logspark.functions.time import hour_key
+from logspark.plans.staging import Stage, checkpoint_dir
 from logspark.plans.tables import overwrite_partitions, require_database, table_exists, write_log_table
 from logspark.schema import EVENT_COLUMNS, LOG_TABLE_COLUMNS, PARTITION_COLUMNS
 from logspark.sources.decode import decode_objects, drop_empty_payloads
@@ -40,10 +42,7 @@ class IngestReport:
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; jobs stage batches there."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-    return d
+    return checkpoint_dir(spark)
 
 
 def log_rows_from_documents(docs: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -69,23 +68,20 @@ def merge_into_log_table(batch: DataFrame, table: str) -> None:
     """Upsert a batch: drop existing rows matching a batch row's event columns, add the batch.
 
     Only the hour partitions the batch touches are read and rewritten.  The
-    batch's own repeats are kept.  The merged rows are checkpointed before the
-    write so the overwrite never reads the files it replaces.
+    batch's own repeats are kept.  The merged partitions are staged before
+    the write so the overwrite never reads the files it replaces.  The
+    anti join is keyed on the eight event columns (null-safe); the batch side
+    is reduced to distinct keys first, and AQE splits a skewed key's rows.
     """
     spark = batch.sparkSession
     require_database(spark, table)
     if not table_exists(spark, table):
         write_log_table(batch, table, mode="replace")
         return
-    # The touched hours: one small row per hour partition.
-    hours = [
-        r[0]
-        for r in batch.select(hour_key(*[F.col(c) for c in PARTITION_COLUMNS]).alias("k"))
-        .distinct()
-        .collect()
-    ]
-    existing = spark.table(table)
     key = hour_key(*[F.col(c) for c in PARTITION_COLUMNS])
+    # The touched hours: one small row per hour partition (catalog-sized, not data-sized).
+    hours = [r[0] for r in batch.select(key.alias("k")).distinct().collect()]
+    existing = spark.table(table)
     touched = existing.where(key.isin([h for h in hours if h is not None]))
     if None in hours:
         touched = touched.unionByName(existing.where(key.isNull()))
@@ -93,7 +89,8 @@ def merge_into_log_table(batch: DataFrame, table: str) -> None:
     match = [touched[c].eqNullSafe(batch_keys[f"_k_{c}"]) for c in EVENT_COLUMNS]
     kept = touched.join(batch_keys, match, "left_anti")
     merged = kept.select(*LOG_TABLE_COLUMNS).unionByName(batch.select(*LOG_TABLE_COLUMNS))
-    overwrite_partitions(merged.checkpoint(eager=True), table)
+    with Stage(spark, "merge") as stage:
+        overwrite_partitions(stage.put(merged), table)
     spark.catalog.refreshTable(table)
 
 
@@ -108,22 +105,32 @@ def apply_batch(batch: DataFrame, table: str, mode: str = "merge") -> None:
 
 def ingest_prefix(spark: SparkSession, prefix: str, table: str, mode: str = "merge", tz: str = "UTC",
                   on_error: str = "fail", failed_path: str | None = None) -> IngestReport:
-    """Load every raw file under ``prefix`` into ``table``; returns what it read and loaded."""
+    """Load every raw file under ``prefix`` into ``table``; returns what it read and loaded.
+
+    Files are decoded once: the decoded documents are persisted (a lost
+    executor recomputes only its own files) while the per-file counts are
+    taken, then the enriched batch is staged as Parquet before the table is
+    touched.
+    """
     require_database(spark, table)
-    require_checkpoint_dir(spark)
+    checkpoint_dir(spark)
     objects = scan_raw_objects(spark, prefix)
-    docs = decode_objects(objects, True, on_error).checkpoint(eager=True)
-    stats = docs.agg(
-        F.countDistinct("object_path").alias("n"),
-        F.countDistinct(F.when(F.col("error").isNotNull(), F.col("object_path"))).alias("f"),
-    ).first()
-    if failed_path is not None and stats["f"]:
-        failed = docs.where(F.col("error").isNotNull()).select("object_path", "error").distinct()
-        failed.withColumn("prefix", F.lit(prefix)).write.mode("append").parquet(failed_path)
-    batch = log_rows_from_documents(docs.select("object_path", "doc_index", "payload", "error"), tz)
-    batch = batch.checkpoint(eager=True)
-    n_rows = batch.count()
-    apply_batch(batch, table, mode)
+    docs = decode_objects(objects, True, on_error).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = docs.agg(
+            F.countDistinct("object_path").alias("n"),
+            F.countDistinct(F.when(F.col("error").isNotNull(), F.col("object_path"))).alias("f"),
+        ).first()
+        if failed_path is not None and stats["f"]:
+            failed = docs.where(F.col("error").isNotNull()).select("object_path", "error").distinct()
+            failed.withColumn("prefix", F.lit(prefix)).write.mode("append").parquet(failed_path)
+        batch = log_rows_from_documents(docs.select("object_path", "doc_index", "payload", "error"), tz)
+        with Stage(spark, "batch") as stage:
+            staged = stage.put(batch)
+            n_rows = staged.count()
+            apply_batch(staged, table, mode)
+    finally:
+        docs.unpersist()
     return IngestReport(prefix, "ok", int(stats["n"]), int(stats["f"]), int(n_rows))
 
 
@@ -229,4 +236,5 @@ def merge_log_batches(lines: DataFrame, table: str, tz: str = "UTC", batch_tz: s
     )
     match = [tagged[c].eqNullSafe(latest[f"_k_{c}"]) for c in EVENT_COLUMNS]
     winners = tagged.join(latest, match).where(F.col("_batch_day") == F.col("_last_day"))
-    merge_into_log_table(enrich_log_lines(winners.select(*tagged.columns), tz), table)
+    with Stage(lines.sparkSession, "batches") as stage:
+        merge_into_log_table(stage.put(enrich_log_lines(winners.select(*tagged.columns), tz)), table)

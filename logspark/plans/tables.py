@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspark.functions.time import hour_key, to_epoch_seconds
+from logspark.plans.staging import Stage
 from logspark.schema import LOG_TABLE_COLUMNS, LOG_TABLE_DDL, PARTITION_COLUMNS
 
 MAX_CAUSES = 8
@@ -232,10 +233,10 @@ def compact_log_table(spark: SparkSession, table: str, min_files: int = 2,
                 for s in chunk]
         key = hour_key(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
         part = spark.table(table).where(key.isin(keys))
-        staged = part.checkpoint(eager=True)
         # The rebalance inside groups each hour into as few files as the advisory
         # size allows, and splits an oversized hour instead of writing it from one task.
-        overwrite_partitions(staged, table)
+        with Stage(spark, "compact") as stage:
+            overwrite_partitions(stage.put(part), table)
     spark.catalog.refreshTable(table)
     return len(chosen)
 
