@@ -53,8 +53,7 @@ def log_rows_from_documents(docs: DataFrame, tz: str = "UTC") -> DataFrame:
 def log_rows_from_objects(objects: DataFrame, tz: str = "UTC", on_error: str = "fail",
                           split_documents: bool = True) -> DataFrame:
     """Raw files ``(object_path, content)`` -> the 25 log-table columns."""
-    docs = decode_objects(objects, split_documents, on_error).select("object_path", "doc_index", "payload", "error")
-    return log_rows_from_documents(docs, tz)
+    return log_rows_from_documents(decode_objects(objects, split_documents, on_error), tz)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -124,7 +123,7 @@ def ingest_prefix(spark: SparkSession, prefix: str, table: str, mode: str = "mer
         if failed_path is not None and stats["f"]:
             failed = docs.where(F.col("error").isNotNull()).select("object_path", "error").distinct()
             failed.withColumn("prefix", F.lit(prefix)).write.mode("append").parquet(failed_path)
-        batch = log_rows_from_documents(docs.select("object_path", "doc_index", "payload", "error"), tz)
+        batch = log_rows_from_documents(docs, tz)
         with Stage(spark, "batch") as stage:
             staged = stage.put(batch)
             n_rows = staged.count()

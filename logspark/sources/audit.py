@@ -14,7 +14,7 @@ def _per_object(objects: DataFrame, split_documents: bool = True) -> DataFrame:
     per object in one partial aggregation.
     """
     docs = decode_objects(objects, split_documents, on_error="keep")
-    envs = envelope_array(F.col("payload"))
+    envs = envelope_array(F.col("payload"), F.col("is_json"))
     valid_envs = F.filter(envs, lambda e: e.isNotNull())
     per_doc = docs.select(
         "object_path",

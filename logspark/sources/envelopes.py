@@ -22,16 +22,33 @@ ENVELOPE_COLUMNS = {
 
 
 def _parse_object(text: Column) -> Column:
+    """An envelope from JSON object text; a field of the wrong type alone becomes null."""
     parsed = F.from_json(text, _PARSE_SCHEMA, _OPTS)
-    return F.when(parsed[_CORRUPT].isNull(), parsed)
+    return F.struct(*[parsed[f.name].alias(f.name) for f in ENVELOPE_SCHEMA.fields])
 
 
-def envelope_array(payload: Column) -> Column:
+def is_json_document(payload: Column) -> Column:
+    """Whether a document starts with a syntactically valid JSON object or array.
+
+    Only the first value counts, as when the document is parsed; the check
+    walks the structure without converting any value.
+    """
+    head = json_head(payload)
+    return (
+        F.when(head.startswith("{"), F.json_object_keys(payload).isNotNull())
+        .when(head.startswith("["), F.json_array_length(payload).isNotNull())
+        .otherwise(F.lit(False))
+    )
+
+
+def envelope_array(payload: Column, valid: Column | None = None) -> Column:
     """The envelopes of one document: an object gives one, an array one per object element.
 
     Positions of non-object elements hold null, so indexes match the array.
-    Invalid JSON and scalars give an empty array.
+    Text that is not JSON (``valid`` false; checked here when not given) and
+    scalars give an empty array.
     """
+    ok = F.coalesce(valid if valid is not None else is_json_document(payload), F.lit(False))
     head = json_head(payload)
     elements = F.from_json(payload, "array<variant>", {"allowSingleQuotes": "false"})
     from_array = F.transform(
@@ -39,8 +56,8 @@ def envelope_array(payload: Column) -> Column:
         lambda x: F.when(F.schema_of_variant(x).startswith("OBJECT"), _parse_object(F.to_json(x))),
     )
     return (
-        F.when(head.startswith("{"), F.array(_parse_object(payload)))
-        .when(head.startswith("["), F.coalesce(from_array, F.array()))
+        F.when(ok & head.startswith("{"), F.array(_parse_object(payload)))
+        .when(ok & head.startswith("["), F.coalesce(from_array, F.array()))
         .otherwise(F.array())
     )
 
@@ -49,11 +66,15 @@ def parse_envelopes(df: DataFrame) -> DataFrame:
     """Parse documents into envelopes with the fixed, declared schema.
 
     One row per envelope: ``object_path, doc_index, element`` and the six
-    envelope fields renamed to snake case.  Unknown keys are ignored, missing
-    keys are null.
+    envelope fields renamed to snake case.  Unknown keys are ignored; missing
+    or null keys, and keys holding the wrong JSON type, are null.  Documents
+    that are not JSON give no envelope.  When the frame carries the decoder's
+    ``is_json`` flag it is used instead of checking the syntax again.
     """
+    valid = F.col("is_json") if "is_json" in df.columns else None
     exploded = df.select(
-        "object_path", "doc_index", F.posexplode(envelope_array(F.col("payload"))).alias("element", "env")
+        "object_path", "doc_index",
+        F.posexplode(envelope_array(F.col("payload"), valid)).alias("element", "env"),
     ).where(F.col("env").isNotNull())
     return exploded.select(
         "object_path",
