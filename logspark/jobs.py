@@ -164,6 +164,14 @@ def timeouts_by_day(spark, tables_dir):
     return invocations.timeouts_by_day(log_table(spark, tables_dir))
 
 
+def cold_start_by_memory(spark, tables_dir):
+    return invocations.cold_start_by_memory(log_table(spark, tables_dir))
+
+
+def latency_objective_by_day(spark, tables_dir, objective_ms=1000.0):
+    return invocations.latency_objective_by_day(log_table(spark, tables_dir), objective_ms)
+
+
 def slowest_requests(spark, tables_dir, n=20):
     return invocations.slowest_requests(log_table(spark, tables_dir), n)
 
