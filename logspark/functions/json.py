@@ -21,7 +21,8 @@ def is_strict_json(text: Column) -> Column:
     """
     as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
     as_member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", _STRICT)
-    return as_array.isNotNull() & as_member.isNotNull() & (F.size(as_array) == 1)
+    # size() of a failed parse is not 1, so it covers the array form's null check too.
+    return F.coalesce(F.size(as_array) == 1, F.lit(False)) & as_member.isNotNull()
 
 
 def json_head(text: Column) -> Column:
