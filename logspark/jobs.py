@@ -277,7 +277,9 @@ def drop_empty_payloads(spark, tables_dir):
 
 
 def parse_envelopes(spark, tables_dir):
-    return envelopes.parse_envelopes(drop_empty_payloads(spark, tables_dir))
+    # The decoder's per-document JSON flag rides along, so the syntax is not checked twice.
+    docs = decode.decode_objects(load(spark, tables_dir, "raw_objects"), True, "keep")
+    return envelopes.parse_envelopes(decode.drop_empty_payloads(docs))
 
 
 def flatten_log_events(spark, tables_dir):
