@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspark.functions.enrich import enrich_log_lines
-from logspark.functions.time import hour_key
+from logspark.functions.time import hour_key, local_date
 from logspark.plans.staging import Stage, checkpoint_dir
 from logspark.plans.tables import overwrite_partitions, require_database, table_exists, write_log_table
 from logspark.schema import EVENT_COLUMNS, LOG_TABLE_COLUMNS, PARTITION_COLUMNS
@@ -56,6 +56,11 @@ def log_rows_from_objects(objects: DataFrame, tz: str = "UTC", on_error: str = "
     return log_rows_from_documents(decode_objects(objects, split_documents, on_error), tz)
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """Files under ``path`` at any depth, empty ones included, from the file index (no data read)."""
+    return len(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).inputFiles())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,7 +94,7 @@ def merge_into_log_table(batch: DataFrame, table: str) -> None:
     kept = touched.join(batch_keys, match, "left_anti")
     merged = kept.select(*LOG_TABLE_COLUMNS).unionByName(batch.select(*LOG_TABLE_COLUMNS))
     with Stage(spark, "merge") as stage:
-        overwrite_partitions(stage.put(merged), table)
+        overwrite_partitions(stage.put(merged), table, hours)
     spark.catalog.refreshTable(table)
 
 
@@ -113,11 +118,11 @@ def ingest_prefix(spark: SparkSession, prefix: str, table: str, mode: str = "mer
     """
     require_database(spark, table)
     checkpoint_dir(spark)
-    objects = scan_raw_objects(spark, prefix)
+    objects = scan_raw_objects(spark, prefix, include_empty=False)
+    n_files = count_files(spark, prefix)
     docs = decode_objects(objects, True, on_error).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = docs.agg(
-            F.countDistinct("object_path").alias("n"),
             F.countDistinct(F.when(F.col("error").isNotNull(), F.col("object_path"))).alias("f"),
         ).first()
         if failed_path is not None and stats["f"]:
@@ -130,7 +135,7 @@ def ingest_prefix(spark: SparkSession, prefix: str, table: str, mode: str = "mer
             apply_batch(staged, table, mode)
     finally:
         docs.unpersist()
-    return IngestReport(prefix, "ok", int(stats["n"]), int(stats["f"]), int(n_rows))
+    return IngestReport(prefix, "ok", n_files, int(stats["f"]), int(n_rows))
 
 
 def ingest_day(spark: SparkSession, input_path: str, table: str, target_date: str | None = None,
@@ -155,15 +160,71 @@ def _read_state(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
+def latest_copies(tagged: DataFrame, order_col: str) -> DataFrame:
+    """Rows of the latest ``order_col`` value among rows equal in the eight event columns.
+
+    Applying batches one after another with the merge rule leaves exactly
+    these rows (repeats within the winning batch kept).  A grouped ``max``
+    joined back on the event key: one shuffle, and AQE splits a hot key.
+    """
+    latest = tagged.groupBy(*[F.col(c).alias(f"_k_{c}") for c in EVENT_COLUMNS]).agg(
+        F.max(order_col).alias("_last")
+    )
+    match = [tagged[c].eqNullSafe(latest[f"_k_{c}"]) for c in EVENT_COLUMNS]
+    return tagged.join(latest, match).where(F.col(order_col) == F.col("_last")).select(*tagged.columns)
+
+
+def ingest_days_merged(spark: SparkSession, prefixes: list[str], table: str, tz: str = "UTC",
+                       on_error: str = "keep", failed_path: str | None = None) -> list[IngestReport]:
+    """Load several day folders in order as if merged one after another, in one pass.
+
+    Each folder is decoded once (persisted while its counts are taken); the
+    batches are tagged with their position, reduced to the latest copies per
+    event, staged, and merged into the table with one partition-scoped write.
+    """
+    require_database(spark, table)
+    checkpoint_dir(spark)
+    n_files = [count_files(spark, p) for p in prefixes]
+    docs = [decode_objects(scan_raw_objects(spark, p, include_empty=False), True, on_error)
+            .persist(StorageLevel.MEMORY_AND_DISK) for p in prefixes]
+    try:
+        audit = None
+        for i, d in enumerate(docs):
+            part = d.select(F.lit(i).alias("_i"), "object_path", "error")
+            audit = part if audit is None else audit.unionByName(part)
+        stats = {r["_i"]: r for r in audit.groupBy("_i").agg(
+            F.countDistinct(F.when(F.col("error").isNotNull(), F.col("object_path"))).alias("f"),
+        ).collect()}
+        if failed_path is not None and any(r["f"] for r in stats.values()):
+            failed = audit.where(F.col("error").isNotNull()).select("_i", "object_path", "error").distinct()
+            names = F.element_at(F.array(*[F.lit(p) for p in prefixes]), F.col("_i") + 1)
+            failed.select("object_path", "error", names.alias("prefix")).write.mode("append").parquet(failed_path)
+        batch = None
+        for i, d in enumerate(docs):
+            rows = log_rows_from_documents(d, tz).withColumn("_i", F.lit(i))
+            batch = rows if batch is None else batch.unionByName(rows)
+        with Stage(spark, "days") as stage:
+            staged = stage.put(batch)
+            counts = {r["_i"]: r["count"] for r in staged.groupBy("_i").count().collect()}
+            merge_into_log_table(latest_copies(staged, "_i").drop("_i"), table)
+    finally:
+        for d in docs:
+            d.unpersist()
+    return [IngestReport(p, "ok", n_files[i], int(stats.get(i, {"f": 0})["f"]), int(counts.get(i, 0)))
+            for i, p in enumerate(prefixes)]
+
+
 def backfill_days(spark: SparkSession, input_path: str, table: str, start, end, state_path: str,
-                  mode: str = "merge", on_error: str = "keep", tz: str = "UTC") -> DataFrame:
+                  mode: str = "merge", on_error: str = "keep", tz: str = "UTC", days_per_pass: int = 7) -> DataFrame:
     """Load each delivery day from ``start`` to ``end`` (inclusive), in order, resumably.
 
-    Finished days are recorded under ``state_path/days``; a restart skips
-    them, so stopping after any day and running the whole range again gives
-    the same table.  Days without a folder are skipped and reported; files
-    that fail to decode are listed under ``state_path/failed_objects``.
-    Returns the per-day report.
+    In merge mode, pending days are taken ``days_per_pass`` at a time: each
+    chunk is decoded and merged in one pass, with the same result as merging
+    its days one after another.  Finished days are recorded under
+    ``state_path/days`` after each chunk; a restart skips them, so stopping at
+    any point and running the whole range again gives the same table.  Days
+    without a folder are skipped and reported; files that fail to decode are
+    listed under ``state_path/failed_objects``.  Returns the per-day report.
     """
     days_path = f"{state_path.rstrip('/')}/days"
     failed_path = f"{state_path.rstrip('/')}/failed_objects"
@@ -171,18 +232,22 @@ def backfill_days(spark: SparkSession, input_path: str, table: str, start, end,
     done = {r["day"] for r in _read_state(spark, days_path, ddl).select("day").collect()}
     d0 = start if isinstance(start, date) else date.fromisoformat(str(start))
     d1 = end if isinstance(end, date) else date.fromisoformat(str(end))
-    day = d0
-    while day <= d1:
-        if day not in done:
-            prefix = resolve_input_prefix(input_path, day.isoformat())
-            if path_exists(spark, prefix):
-                rep = ingest_prefix(spark, prefix, table, mode, tz, on_error, failed_path)
-            else:
-                rep = IngestReport(prefix, "no_folder")
-            row = {"day": day, **asdict(rep)}
-            spark.createDataFrame([row], ddl).coalesce(1).write.mode("append").parquet(days_path)
-        day += timedelta(days=1)
-    return spark.read.schema(ddl).parquet(days_path)
+    pending = [d0 + timedelta(days=k) for k in range((d1 - d0).days + 1)]
+    pending = [d for d in pending if d not in done]
+    step = max(1, int(days_per_pass)) if mode == "merge" else 1
+    for k in range(0, len(pending), step):
+        chunk = pending[k : k + step]
+        prefixes = {d: resolve_input_prefix(input_path, d.isoformat()) for d in chunk}
+        present = [d for d in chunk if path_exists(spark, prefixes[d])]
+        reports = {d: IngestReport(prefixes[d], "no_folder") for d in chunk if d not in present}
+        if present and mode == "merge":
+            loaded = ingest_days_merged(spark, [prefixes[d] for d in present], table, tz, on_error, failed_path)
+            reports.update(zip(present, loaded))
+        elif present:
+            reports[present[0]] = ingest_prefix(spark, prefixes[present[0]], table, mode, tz, on_error, failed_path)
+        rows = [{"day": d, **asdict(reports[d])} for d in chunk]
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(days_path)
+    return _read_state(spark, days_path, ddl)
 
 
 def run_scheduled_ingests(spark: SparkSession, runs: DataFrame, state_path: str, table: str | None = None,
@@ -227,13 +292,7 @@ def merge_log_batches(lines: DataFrame, table: str, tz: str = "UTC", batch_tz: s
     grouped ``max`` joined back on the event key, so the whole sequence costs
     one shuffle and one partition-scoped merge into the table.
     """
-    from logspark.functions.time import local_date
-
     tagged = lines.withColumn("_batch_day", local_date(F.col("arrival_time"), batch_tz))
-    latest = tagged.groupBy(*[F.col(c).alias(f"_k_{c}") for c in EVENT_COLUMNS]).agg(
-        F.max("_batch_day").alias("_last_day")
-    )
-    match = [tagged[c].eqNullSafe(latest[f"_k_{c}"]) for c in EVENT_COLUMNS]
-    winners = tagged.join(latest, match).where(F.col("_batch_day") == F.col("_last_day"))
+    winners = latest_copies(tagged, "_batch_day").drop("_batch_day")
     with Stage(lines.sparkSession, "batches") as stage:
-        merge_into_log_table(stage.put(enrich_log_lines(winners.select(*tagged.columns), tz)), table)
+        merge_into_log_table(stage.put(enrich_log_lines(winners, tz)), table)

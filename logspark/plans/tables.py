@@ -95,12 +95,14 @@ def table_location(spark: SparkSession, table: str) -> str:
     raise ValueError(f"{table} has no location")
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
+def overwrite_partitions(df: DataFrame, table: str, hours: list[int | None] | None = None) -> None:
     """Replace exactly the hour partitions present in ``df``; others stay untouched.
 
     Dynamic partition overwrite is requested on the write itself (a path
-    write honours the per-write option), so no session setting changes; the
-    catalog then learns about new partitions and drops cached listings.
+    write honours the per-write option), so no session setting changes.
+    ``hours`` (``yyyymmddhh`` keys of the partitions in ``df``, when known)
+    lets the catalog register just those partitions instead of re-listing
+    the whole table.
     """
     spark = df.sparkSession
     location = table_location(spark, table)
@@ -112,10 +114,23 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
         .partitionBy(*PARTITION_COLUMNS)
     )
     _run_write(table, lambda: writer.save(location))
-    spark.catalog.recoverPartitions(table)
+    if hours is None or None in hours:
+        spark.catalog.recoverPartitions(table)
+    else:
+        add_partitions(spark, table, hours)
     spark.catalog.refreshTable(table)
 
 
+def add_partitions(spark: SparkSession, table: str, hours: list[int]) -> None:
+    """Register hour partitions (``yyyymmddhh`` keys) whose folders a path write created."""
+    specs = [
+        f"PARTITION (year={k // 1000000}, month={k // 10000 % 100}, day={k // 100 % 100}, hour={k % 100})"
+        for k in sorted(set(hours))
+    ]
+    for i in range(0, len(specs), 500):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs[i : i + 500])}")
+
+
 def attach_log_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Register ``name`` over existing log-table files at ``location``, copying nothing.
 
@@ -236,7 +251,7 @@ def compact_log_table(spark: SparkSession, table: str, min_files: int = 2,
         # The rebalance inside groups each hour into as few files as the advisory
         # size allows, and splits an oversized hour instead of writing it from one task.
         with Stage(spark, "compact") as stage:
-            overwrite_partitions(stage.put(part), table)
+            overwrite_partitions(stage.put(part), table, keys)
     spark.catalog.refreshTable(table)
     return len(chosen)
 
