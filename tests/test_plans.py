@@ -39,3 +39,19 @@ def test_day_filter_prunes_partitions(spark, sf0001, scratch):
 def test_group_list_join_is_broadcast(spark, sf0001):
     text = plan(jobs.retention_by_group(spark, sf0001, "2026-03-01 00:00:00"))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from logspark.operators.joins import broadcast_if_small
+
+    small = spark.range(5)
+    big = spark.range(1000)
+    fact = spark.range(100000).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in plan(fact.join(broadcast_if_small(small, 10), fact.k == small.id))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = fact.join(broadcast_if_small(big, 10), fact.k == big.id)
+        assert "BroadcastHashJoin" not in plan(joined)
+        assert joined.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
