@@ -61,6 +61,10 @@ def exact_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     texts = docs.select(F.col(doc_id).alias("doc_id"), normalize(F.coalesce(F.col(text), F.lit(""))).alias("text"))
     recipes = with_recipes(texts, "text", fingerprint).select(
         "doc_id", "recipe", F.sha2(F.col("text"), 256).alias("text_sha256"))
-    groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    # Saved before the join, so that Spark can split the rows of a recipe that very many documents share.
+    groups = settle(recipes.groupBy("recipe").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return recipes.join(groups, "recipe", "left").select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
