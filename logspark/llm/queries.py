@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspark.llm import bpe, copies, licenses, mixing, personal, quality, tokens, urls
+from logspark.llm import bpe, copies, licenses, mixing, personal, quality, similar, tokens, urls
 
 TOKEN_LIMIT = 1024
 
@@ -88,3 +88,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_max(at).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(F.transform("places", lambda p: p.label))), ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def document_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by the smallest id in it."""
+    return similar.near_duplicates(table(spark, tables_dir, "documents"))
