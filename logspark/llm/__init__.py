@@ -15,3 +15,10 @@ Each module holds one operator over a table of documents or pages:
 
 ``queries`` applies them to a folder of tables with production parameters.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this package's code with them, so executors need no installation of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

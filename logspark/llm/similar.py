@@ -1,12 +1,12 @@
 """Near duplicates: documents whose sets of five-word shingles overlap by three quarters.
 
-Every pair above the limit counts; none is left to chance.
-
-1. *Candidates.*  Order all shingles in any one way.  Two sets that overlap
-   enough share a shingle among the first quarter of each (plus one).  Shingles
-   that very many documents share come last in the order, so a common passage
-   doesn't bring unrelated documents together.  Documents tied by shared first shingles
-   form clusters, and all links lie within clusters.
+1. *Candidates.*  The 64-bit hashes of a set's shingles fall into 512 ranges.
+   Four ranges make a key: the smallest shingle of each.  Two sets of which
+   three quarters overlap agree in a range with that chance at least, so they
+   agree in all 128 keys' ranges nowhere with a chance far below one in a
+   billion, and unrelated ones hardly ever agree.  Shingles that very many
+   documents have, such as a common passage, are left out unless they make up
+   a quarter of a document.  Documents tied by common keys form clusters.
 2. *Count-vector R-tree.*  A cluster's sets become points: their shingles are
    hashed into groups, and the coordinates are the groups' counts.  Two sets
    overlap by no more than the sum of the smaller coordinates, and a set and a
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from logspark.llm.common import checkpoint_dir, settle
 from logspark.llm.graph import connected
+from logspark.llm.tokens import batches_by_size
 from logspark.operators.joins import broadcast_if_small
 from logspark.plans.staging import Stage
 
@@ -40,44 +41,65 @@ FANOUT = 16
 FREQUENT_ONE_IN = 1000
 #: Shingles that a block of sets holds; larger clusters are compared block by block.
 BLOCK_SHINGLES = 500_000
-#: Hashed words that a worker remembers.
-REMEMBERED = 1_000_000
+#: Ranges of hash values, and how many of them make a key.
+RANGES, RANGES_PER_KEY = 512, 4
+#: Sets of up to so many shingles have a key for each of them as well.
+SMALL_SET = 22
+#: Characters of text that are hashed at a time.
+CHUNK_CHARS = 1 << 19
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_random = np.random.default_rng(5)
+_BYTES = _random.integers(0, 2**64, 256, np.uint64)
+_PLACES = _random.integers(0, 2**64, 1 << 14, np.uint64) | np.uint64(1)
+_FACTORS = _random.integers(0, 2**64, SHINGLE_WORDS, np.uint64) | np.uint64(1)
+_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
-_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
-                     0xA0761D6478BD642F], np.uint64)
 
+def _mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(32))) * _MIX
+    return h ^ (h >> np.uint64(29))
 
-class _Words(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
 
+def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of the bytes ``data``: where it starts, and a hash of it."""
+    inside = np.flatnonzero(~_SPACE[data])
+    if not len(inside):
+        return inside, np.zeros(0, np.uint64)
+    first = np.flatnonzero(np.append(True, np.diff(inside) > 1))
+    starts = inside[first]
+    place = inside - np.repeat(starts, np.diff(np.append(first, len(inside))))
+    values = _BYTES[data[inside]] * _PLACES[place & (len(_PLACES) - 1)] + place.astype(np.uint64) * _MIX
+    return starts, _mixed(np.add.reduceat(_mixed(values), first))
 
-def shingle_set(text: str, known: dict[bytes, int]) -> np.ndarray:
-    """The sorted 64-bit hashes of a text's distinct shingles; A-Z count as a-z.
+
+def shingle_sets(texts: list[str]) -> list[np.ndarray]:
+    """Per text the sorted 64-bit hashes of its distinct shingles; A-Z count as a-z.
 
     A text of fewer than five words has one, the whole sequence; one without words has none.
     """
-    words = text.encode("utf-8", "replace").lower().split()
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    if not len(words):
-        return hashes
-    width = min(len(words), SHINGLE_WORDS)
-    count = len(words) - width + 1
-    mixed = np.full(count, width, np.uint64)
-    for k in range(width):
-        mixed += hashes[k : k + count] * _FACTORS[k]
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= _FACTORS[0]
-    mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
-
-
-def _sets(batch: pa.RecordBatch, known: dict) -> Iterator[np.ndarray]:
-    for text in batch.column("text"):
-        yield shingle_set(text.as_py() or "", known)
+    encoded = [t.encode("utf-8", "replace").lower() for t in texts]
+    starts, words = _word_hashes(np.frombuffer(b" ".join(encoded), np.uint8))
+    ends = np.searchsorted(starts, np.cumsum([len(e) + 1 for e in encoded]))
+    sums = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
+    for k in range(SHINGLE_WORDS):
+        sums += words[k : k + len(sums)] * _FACTORS[k]
+    shingles = _mixed(sums)
+    found, start = [], 0
+    for end in ends.tolist():
+        if end - start >= SHINGLE_WORDS or end == start:
+            own = np.sort(shingles[start : max(start, end - SHINGLE_WORDS + 1)])
+            found.append(own[np.append(True, own[1:] != own[:-1])] if len(own) else own)
+        else:
+            short = words[start:end] * _FACTORS[: end - start]
+            found.append(_mixed(short.sum(keepdims=True) + np.uint64(end - start)))
+        start = end
+    return found
+
+
+def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for texts in batches_by_size([t or "" for t in batch.column("text").to_pylist()], CHUNK_CHARS):
+        yield from shingle_sets(texts)
 
 
 def _signature(shingles: np.ndarray) -> int:
@@ -92,9 +114,8 @@ def with_signatures(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, node)``: equal sets have the same ``node``, a 64-bit hash; null for an empty set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words()
         for batch in batches:
-            found = [(len(s), _signature(s) if len(s) else None) for s in _sets(batch, known)]
+            found = [(len(s), _signature(s) if len(s) else None) for s in _sets(batch)]
             sizes, nodes = zip(*found) if found else ((), ())
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
                                    "node": pa.array(nodes, pa.int64())})
@@ -110,9 +131,8 @@ def frequent_shingles(docs: DataFrame, n_docs: int) -> np.ndarray:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words()
         for batch in batches:
-            distinct = {s.tobytes(): s for s in _sets(batch, known) if len(s)}
+            distinct = {s.tobytes(): s for s in _sets(batch) if len(s)}
             if distinct:
                 shingles, counts = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
                 often = counts > max(1, batch.num_rows // (2 * FREQUENT_ONE_IN))
@@ -124,32 +144,47 @@ def frequent_shingles(docs: DataFrame, n_docs: int) -> np.ndarray:
     return np.sort(rows.column("shingle").to_numpy().view(np.uint64))
 
 
-def first_shingles(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The first of a set's shingles, frequent ones last, so that sets which overlap by 75 % share one of them."""
-    take = len(shingles) - -(-len(shingles) * MIN_PERCENT // 100) + 1
-    if not len(frequent):
-        return shingles[:take]
-    at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-    common = frequent[at] == shingles
-    return np.concatenate([shingles[~common], shingles[common]])[:take]
+def _keys(shingles: np.ndarray) -> np.ndarray:
+    """The keys of a sorted set: per group of ranges a hash of the smallest shingles in them."""
+    if not len(shingles):
+        return shingles
+    ranges = (shingles >> np.uint64(64 - (RANGES - 1).bit_length())).astype(np.int64)
+    first = np.flatnonzero(np.append(True, np.diff(ranges) > 0))
+    groups = ranges[first] // RANGES_PER_KEY
+    return _mixed(np.add.reduceat(_mixed(shingles[first]), np.flatnonzero(np.append(True, np.diff(groups) > 0))))
+
+
+def cluster_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Keys of which near duplicates share at least one.
+
+    ``frequent`` shingles are left out; a set that consists of them by a
+    quarter or more has the keys of the whole set besides.
+    """
+    keys = [shingles] if len(shingles) <= SMALL_SET else []
+    common = np.zeros(len(shingles), bool)
+    if len(frequent):
+        common = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
+    keys.append(_keys(shingles[~common]))
+    if 4 * common.sum() >= len(shingles):
+        keys.append(_keys(shingles))
+    return np.unique(np.concatenate(keys))
 
 
 def clusters(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``(node, root)`` of all nodes that share a first shingle with another; all links are between equal roots."""
+    """``(node, root)`` of all nodes that share a key with another; links are between equal roots."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words()
         for batch in batches:
-            distinct = {_signature(s): first_shingles(s, frequent) for s in _sets(batch, known) if len(s)}
+            distinct = {_signature(s): cluster_keys(s, frequent) for s in _sets(batch) if len(s)}
             if distinct:
                 nodes = np.repeat(np.array(list(distinct), np.int64), [len(s) for s in distinct.values()])
-                yield pa.record_batch({"shingle": _signed(np.concatenate(list(distinct.values()))), "node": nodes})
+                yield pa.record_batch({"key": _signed(np.concatenate(list(distinct.values()))), "node": nodes})
 
-    with Stage(docs.sparkSession, "shingles") as stage:
-        rows = stage.put(docs.select("text").mapInArrow(run, "shingle bigint, node bigint"))
-        shared = settle(rows.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("top")).where(
-            "a < top").select("shingle", "a"))
-        return connected(rows.join(shared, "shingle").select("a", F.col("node").alias("b")))
+    with Stage(docs.sparkSession, "keys") as stage:
+        rows = stage.put(docs.select("text").mapInArrow(run, "key bigint, node bigint"))
+        shared = settle(rows.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("top")).where(
+            "a < top").select("key", "a"))
+        return connected(rows.join(shared, "key").select("a", F.col("node").alias("b")))
 
 
 class CountTree:
@@ -232,9 +267,8 @@ def verified_links(docs: DataFrame, members: DataFrame, clustered: DataFrame, br
     bins = int((chosen.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words()
         for batch in batches:
-            shingles = pa.array([s.tobytes() for s in _sets(batch, known)], pa.binary())
+            shingles = pa.array([s.tobytes() for s in _sets(batch)], pa.binary())
             yield batch.drop_columns(["text"]).append_column("shingles", shingles)
 
     sets = docs.join(broadcast_if_small(chosen, broadcast_rows), "doc_id").select(
