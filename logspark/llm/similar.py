@@ -1,10 +1,10 @@
 """Near duplicates: documents whose sets of five-word shingles overlap by three quarters.
 
-1. *Candidates.*  The 64-bit hashes of a set's shingles fall into 512 ranges.
+1. *Candidates.*  The 64-bit hashes of a set's shingles fall into 256 ranges.
    Four ranges make a key: the smallest shingle of each.  Two sets of which
-   three quarters overlap agree in a range with that chance at least, so they
-   agree in all 128 keys' ranges nowhere with a chance far below one in a
-   billion, and unrelated ones hardly ever agree.  Shingles that very many
+   three quarters overlap agree in a range with that chance at least, and hence
+   have none of 64 keys in common with a chance of 3 in 10^11 at most;
+   unrelated ones hardly ever share a key.  Shingles that very many
    documents have, such as a common passage, are left out unless they make up
    a quarter of a document.  Documents tied by common keys form clusters.
 2. *Count-vector R-tree.*  A cluster's sets become points: their shingles are
@@ -42,7 +42,7 @@ FREQUENT_ONE_IN = 1000
 #: Shingles that a block of sets holds; larger clusters are compared block by block.
 BLOCK_SHINGLES = 500_000
 #: Ranges of hash values, and how many of them make a key.
-RANGES, RANGES_PER_KEY = 512, 4
+RANGES, RANGES_PER_KEY = 256, 4
 #: Sets of up to so many shingles have a key for each of them as well.
 SMALL_SET = 22
 #: Characters of text that are hashed at a time.
@@ -188,34 +188,39 @@ def clusters(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 class CountTree:
-    """An R-tree over the count vectors of sets, packed bottom up from sets in the order of their smallest shingles:
-    near copies mostly share that one, so they lie in the same boxes."""
+    """An R-tree over the count vectors of sets, packed bottom up from sets in the order of their sizes."""
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets])
-        self.points = np.array([np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                                for s in sets], np.int32)
-        self.order = np.argsort([s[0] for s in sets], kind="stable")
-        corners, least = self.points[self.order], self.sizes[self.order]
-        self.levels = [(corners, least)]
-        while len(corners) > FANOUT:
-            starts = np.arange(0, len(corners), FANOUT)
-            corners, least = np.maximum.reduceat(corners, starts), np.minimum.reduceat(least, starts)
-            self.levels.append((corners, least))
-
-    def search(self, x: int) -> np.ndarray:
-        """The sets that may overlap enough with set ``x``, itself included."""
-        level = len(self.levels) - 1
-        at = np.arange(len(self.levels[level][1]))
-        while True:
-            corners, least = self.levels[level]
-            overlap = np.minimum(corners[at], self.points[x]).sum(1)
-            at = at[enough(overlap, self.sizes[x], least[at])]
+        self.order = np.argsort(self.sizes, kind="stable")
+        counts = np.array([np.bincount((sets[i] & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+                           for i in self.order], np.uint16 if self.sizes.max() < 1 << 16 else np.int64)
+        self.place = np.argsort(self.order)
+        self.levels = [(counts, self.sizes[self.order], self.sizes[self.order])]
+        while len(self.levels[-1][1]) > FANOUT:
+            corners, least, most = self.levels[-1]
+            starts = np.arange(0, len(least), FANOUT)
+            self.levels.append((np.maximum.reduceat(corners, starts), np.minimum.reduceat(least, starts),
+                                np.maximum.reduceat(most, starts)))
+        # Eight groups counted as one bound the overlap too, and rule out most at an eighth of the cost.
+        self.coarse = [c.reshape(len(c), -1, 8).sum(2, dtype=c.dtype) for c, _, _ in self.levels]
+
+    def search(self, x: int, group: np.ndarray) -> np.ndarray:
+        """The sets outside the group of set ``x`` that may overlap enough with it."""
+        size, at = self.sizes[x], np.arange(len(self.levels[-1][1]))
+        for level in range(len(self.levels) - 1, -1, -1):
+            corners, least, most = self.levels[level]
+            nearest = np.clip(size, least[at], most[at])
+            at = at[enough(np.minimum(size, nearest), size, nearest)]  # if one set held the other
             if not level:
-                return self.order[at]
-            level -= 1
-            below = (at[:, None] * FANOUT + np.arange(FANOUT)).ravel()
-            at = below[below < len(self.levels[level][1])]
+                at = at[group[self.order[at]] != group[x]]
+            for vectors, points in ((self.coarse[level], self.coarse[0]), (corners, self.levels[0][0])):
+                overlap = np.minimum(vectors[at], points[self.place[x]]).sum(1, dtype=np.int64)
+                at = at[enough(overlap, size, least[at])]
+            if level:
+                below = (at[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+                at = below[below < len(self.levels[level - 1][1])]
+        return self.order[at]
 
 
 def enough(overlap, size_a, size_b):
@@ -236,7 +241,7 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     group = np.arange(len(sets))
     links = []
     for x in tree.order:
-        others = tree.search(x)
+        others = tree.search(x, group)
         while len(others := others[group[others] != group[x]]):
             y, others = others[0], others[1:]
             if enough(overlap_of(sets[x], sets[y]), len(sets[x]), len(sets[y])):
