@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspark.llm import bpe, copies, licenses, mixing, personal, quality, similar, tokens, urls
+from logspark.llm import bpe, copies, licenses, mixing, personal, quality, repeats, similar, tokens, urls
 
 TOKEN_LIMIT = 1024
 
@@ -93,3 +93,11 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by the smallest id in it."""
     return similar.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats strings of 200 bytes found elsewhere, and a digest of the rest."""
+    found = repeats.remove_repeats(table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
