@@ -223,13 +223,13 @@ def backfill_days(spark: SparkSession, input_path: str, table: str, start, end,
     its days one after another.  Finished days are recorded under
     ``state_path/days`` after each chunk; a restart skips them, so stopping at
     any point and running the whole range again gives the same table.  Days
-    without a folder are skipped and reported; files that fail to decode are
+    without a folder are reported, and tried again by the next run; files that fail to decode are
     listed under ``state_path/failed_objects``.  Returns the per-day report.
     """
     days_path = f"{state_path.rstrip('/')}/days"
     failed_path = f"{state_path.rstrip('/')}/failed_objects"
     ddl = "day date, prefix string, status string, n_objects int, n_failed int, n_rows bigint"
-    done = {r["day"] for r in _read_state(spark, days_path, ddl).select("day").collect()}
+    done = {r["day"] for r in _read_state(spark, days_path, ddl).where("status <> 'no_folder'").select("day").collect()}
     d0 = start if isinstance(start, date) else date.fromisoformat(str(start))
     d1 = end if isinstance(end, date) else date.fromisoformat(str(end))
     pending = [d0 + timedelta(days=k) for k in range((d1 - d0).days + 1)]
@@ -247,7 +247,10 @@ def backfill_days(spark: SparkSession, input_path: str, table: str, start, end,
             reports[present[0]] = ingest_prefix(spark, prefixes[present[0]], table, mode, tz, on_error, failed_path)
         rows = [{"day": d, **asdict(reports[d])} for d in chunk]
         spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(days_path)
-    return _read_state(spark, days_path, ddl)
+    state = _read_state(spark, days_path, ddl)
+    loaded = state.where("status <> 'no_folder'")
+    absent = state.where("status = 'no_folder'").dropDuplicates(["day"]).join(loaded.select("day"), "day", "left_anti")
+    return loaded.unionByName(absent)
 
 
 def run_scheduled_ingests(spark: SparkSession, runs: DataFrame, state_path: str, table: str | None = None,

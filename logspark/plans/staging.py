@@ -4,7 +4,7 @@ A staged frame cuts lineage (a later write never re-runs the decode, and an
 overwrite never reads the files it replaces) and survives the loss of any
 executor, since it lives in shared storage.  Columnar Parquet is far smaller
 than an RDD checkpoint of the same rows.  Each stage folder is created by
-this process under a fresh name and removed again when the stage closes.
+this process under a fresh name and removed again when the stage closes.  After an error it stays, and the error names it.
 """
 
 import uuid
@@ -36,8 +36,10 @@ class Stage:
     def __enter__(self) -> "Stage":
         return self
 
-    def __exit__(self, *exc) -> None:
-        if self._written:
+    def __exit__(self, kind, error, trace) -> None:
+        if error is not None and self._written:
+            error.add_note(f"the staged rows remain in {self.path}")
+        elif self._written:
             jvm = self.spark.sparkContext._jvm
             p = jvm.org.apache.hadoop.fs.Path(self.path)
             p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

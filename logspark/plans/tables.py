@@ -83,8 +83,19 @@ def write_log_table(df: DataFrame, table: str, mode: str = "replace") -> None:
     if mode == "append" and spark.catalog.tableExists(table):
         _run_write(table, lambda: rows.write.insertInto(table))
         return
-    writer = rows.write.mode("overwrite").format("parquet").partitionBy(*PARTITION_COLUMNS)
-    _run_write(table, lambda: writer.saveAsTable(table))
+
+    def replace(rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").format("parquet").partitionBy(*PARTITION_COLUMNS)
+        _run_write(table, lambda: writer.saveAsTable(table))
+
+    if not spark.catalog.tableExists(table):
+        replace(rows)
+        return
+    # Overwriting drops the old table first, so everything that can fail in computing the rows comes before.
+    with Stage(spark, "replacement") as stage:
+        staged: list[DataFrame] = []
+        _run_write(table, lambda: staged.append(stage.put(log_table_rows(df))))
+        replace(staged[0].hint("rebalance", *PARTITION_COLUMNS))
 
 
 def table_location(spark: SparkSession, table: str) -> str:

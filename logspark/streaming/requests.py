@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logspark.operators.requests import classify_requests
 from logspark.schema import REQUEST_DDL
+from logspark.streaming import EVERY_AGE
 from logspark.streaming.sinks import start_file_sink
 
 RESPONSE_COLUMNS = ["request_id", "status_code", "response_body", "outcome_line"]
@@ -12,7 +13,7 @@ RESPONSE_COLUMNS = ["request_id", "status_code", "response_body", "outcome_line"
 
 def read_request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """HTTP requests arriving as Parquet files in ``path``, as a stream."""
-    reader = spark.readStream.schema(REQUEST_DDL)
+    reader = spark.readStream.schema(REQUEST_DDL).option("maxFileAge", EVERY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)

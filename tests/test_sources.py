@@ -48,3 +48,13 @@ def test_scan_reads_any_depth_and_name(spark, scratch):
     assert sorted(day) == ["2026/02/15/01/a.gz", "2026/02/15/02/retry/b"]
     with pytest.raises(Exception):
         ro.scan_day(spark, root, "2026-02-17").collect()
+
+
+def test_scan_finds_odd_names_beside_empty_files(spark, scratch):
+    names = ["a b.gz", "100%.gz", "ü&+.json", "empty one"]
+    os.makedirs(f"{scratch}/in")
+    for name in names:
+        with open(f"{scratch}/in/{name}", "wb") as f:
+            f.write(b"" if name.startswith("empty") else b"x")
+    rows = ro.scan_raw_objects(spark, f"{scratch}/in").select("object_path", "length").collect()
+    assert {r["object_path"].rsplit("/", 1)[1]: r["length"] for r in rows} == dict(zip(names, (1, 1, 1, 0)))

@@ -175,3 +175,16 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf0001, scratch):
     rows = spark.table(table)
     orig = src.drop("_b")
     assert rows.exceptAll(orig).count() == 0 and orig.exceptAll(rows).count() == 0
+
+
+def test_failed_replacement_keeps_the_old_table(spark, sf0001):
+    db = f"logs_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    rows = enrich_log_lines(jobs.load(spark, sf0001, "log_lines"))
+    tables.write_log_table(rows, f"{db}.t")
+    before = spark.table(f"{db}.t").count()
+    broken = rows.withColumn("event_message", F.coalesce(F.raise_error(F.lit("made to fail")), "event_message"))
+    with pytest.raises(tables.LogTableWriteError, match="made to fail"):
+        tables.write_log_table(broken, f"{db}.t")
+    spark.catalog.refreshTable(f"{db}.t")
+    assert spark.table(f"{db}.t").count() == before > 0
