@@ -235,34 +235,34 @@ def overlap_of(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a))
 
 
-def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links between near duplicates that connect all that any links connect, without closing circles."""
+def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set a number that it shares with those, and only those, which it is connected with by near duplicates."""
     tree = CountTree(sets)
     group = np.arange(len(sets))
-    links = []
     for x in tree.order:
         others = tree.search(x, group)
         while len(others := others[group[others] != group[x]]):
             y, others = others[0], others[1:]
             if enough(overlap_of(sets[x], sets[y]), len(sets[x]), len(sets[y])):
-                links.append((x, y))
                 group[group == group[y]] = group[x]
-    return links
+    return group
 
 
 def _block_links(block: pa.Table) -> pa.Table:
     roots, nodes = block.column("root").to_numpy(), block.column("node").to_numpy()
     sets = [np.frombuffer(s.as_py(), np.uint64) for s in block.column("shingles")]
-    links = []
+    first = nodes.copy()
     order = np.argsort(roots, kind="stable")
     for members in np.split(order, np.flatnonzero(np.diff(roots[order])) + 1):
-        links += [(nodes[members[a]], nodes[members[b]]) for a, b in spanning_links([sets[i] for i in members])]
-    a, b = zip(*links) if links else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        _, group = np.unique(linked_groups([sets[i] for i in members]), return_inverse=True)
+        least = np.full(group.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, group, nodes[members])
+        first[members] = least[group]
+    return pa.table({"a": nodes, "b": first}).filter(pa.array(nodes != first))
 
 
 def verified_links(docs: DataFrame, members: DataFrame, clustered: DataFrame, broadcast_rows: int) -> DataFrame:
-    """``(a, b)``: links between nodes that connect all near duplicates."""
+    """``(a, b)``: ties between nodes that connect all near duplicates, and nothing else."""
     # One document stands for each node.
     chosen = members.join(clustered, "node").groupBy("node", "root").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
