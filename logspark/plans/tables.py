@@ -202,10 +202,13 @@ def expired_partitions(spark: SparkSession, table: str, as_of, days: int = 7) ->
 def purge_expired_partitions(spark: SparkSession, table: str, as_of, days: int = 7) -> list[dict[str, str]]:
     """Drop hour partitions older than the retention period; newer ones are not rewritten.
 
-    The partition list is catalog metadata (one entry per hour).  For a
-    managed table Spark deletes the dropped partitions' files.  Partition
-    hours are read as UTC, the zone the table is partitioned in.
+    The partition list is catalog metadata (one entry per hour).  Spark deletes
+    the dropped partitions' files.  It would keep those of an attached table,
+    whose next refresh would bring the rows back, so such a table is refused.
+    Partition hours are read as UTC, the zone the table is partitioned in.
     """
+    if spark.catalog.getTable(table).tableType != "MANAGED":
+        raise ValueError(f"{table} is attached to files it does not own; purge the table that wrote them")
     expired = expired_partitions(spark, table, as_of, days)
     for i in range(0, len(expired), 500):
         chunk = expired[i : i + 500]

@@ -143,6 +143,8 @@ def test_attach_refresh_detach(spark, sf0001, scratch):
     assert first == src.where(early).count()
     src.where(~early).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(location)
     assert tables.refresh_log_table(spark, name).count() == src.count()
+    with pytest.raises(ValueError):
+        tables.purge_expired_partitions(spark, name, "2026-03-01 00:00:00", 7)
     tables.detach_log_table(spark, name)
     tables.detach_log_table(spark, name)
     assert not spark.catalog.tableExists(name)
