@@ -55,9 +55,12 @@ def envelope_array(payload: Column, valid: Column | None = None) -> Column:
         elements,
         lambda x: F.when(F.schema_of_variant(x).startswith("OBJECT"), _parse_object(F.to_json(x))),
     )
+    # Variants refuse objects that repeat a key; the elements' own text does not.
+    texts = F.from_json(payload, "array<string>", {"allowSingleQuotes": "false"})
+    from_texts = F.transform(texts, lambda x: F.when(F.json_object_keys(x).isNotNull(), _parse_object(x)))
     return (
         F.when(ok & head.startswith("{"), F.array(_parse_object(payload)))
-        .when(ok & head.startswith("["), F.coalesce(from_array, F.array()))
+        .when(ok & head.startswith("["), F.coalesce(from_array, from_texts, F.array()))
         .otherwise(F.array())
     )
 

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from logspark.sources import raw_objects as ro
+from logspark.sources.envelopes import parse_envelopes
 
 # Requested dates as an operator might type them, several malformed on purpose.
 DATES = [
@@ -58,3 +59,11 @@ def test_scan_finds_odd_names_beside_empty_files(spark, scratch):
             f.write(b"" if name.startswith("empty") else b"x")
     rows = ro.scan_raw_objects(spark, f"{scratch}/in").select("object_path", "length").collect()
     assert {r["object_path"].rsplit("/", 1)[1]: r["length"] for r in rows} == dict(zip(names, (1, 1, 1, 0)))
+
+
+def test_array_with_a_repeated_key_keeps_all_envelopes(spark):
+    # Made up for the test: the first element repeats a key.
+    text = '[{"owner": "1", "owner": "1", "logGroup": "a"}, 5, {"owner": "2", "logGroup": "b"}]'
+    docs = spark.createDataFrame([("f", 0, text)], "object_path string, doc_index int, payload string")
+    rows = parse_envelopes(docs).select("element", "owner", "log_group").collect()
+    assert sorted(map(tuple, rows)) == [(0, "1", "a"), (2, "2", "b")]
