@@ -17,6 +17,7 @@
    comparison per member, not one per pair.
 """
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,15 +46,15 @@ BLOCK_SHINGLES = 500_000
 RANGES, RANGES_PER_KEY = 256, 4
 #: Sets of up to so many shingles have a key for each of them as well.
 SMALL_SET = 22
-#: Characters of text that are hashed at a time.
-CHUNK_CHARS = 1 << 19
+#: Characters of text that are hashed at a time; the arrays of so many stay in a core's cache.
+CHUNK_CHARS = 1 << 16
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(5)
 _BYTES = _random.integers(0, 2**64, 256, np.uint64)
-_PLACES = _random.integers(0, 2**64, 1 << 14, np.uint64) | np.uint64(1)
+_BASE = 0x9E3779B97F4A7C13  # 3 modulo 8, so that swapped letters change a sum in all but its lowest bit
 _FACTORS = _random.integers(0, 2**64, SHINGLE_WORDS, np.uint64) | np.uint64(1)
-_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_IN_WORD = ~np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -61,16 +62,28 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+@functools.cache
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``count`` powers of the base modulo 2^64, and of its inverse."""
+    powers = [np.multiply.accumulate(np.append(np.uint64(1), np.full(count - 1, base, np.uint64)))
+              for base in (_BASE, pow(_BASE, -1, 2**64))]
+    return powers[0], powers[1]
+
+
 def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word of the bytes ``data``: where it starts, and a hash of it."""
-    inside = np.flatnonzero(~_SPACE[data])
-    if not len(inside):
-        return inside, np.zeros(0, np.uint64)
-    first = np.flatnonzero(np.append(True, np.diff(inside) > 1))
-    starts = inside[first]
-    place = inside - np.repeat(starts, np.diff(np.append(first, len(inside))))
-    values = _BYTES[data[inside]] * _PLACES[place & (len(_PLACES) - 1)] + place.astype(np.uint64) * _MIX
-    return starts, _mixed(np.add.reduceat(_mixed(values), first))
+    """For each word of the bytes ``data``: where it starts, and a hash of it.
+
+    The hash is the sum of the word's byte values times powers of a base, taken
+    from running sums over ``data``.
+    """
+    inside = np.zeros(len(data) + 2, bool)
+    np.take(_IN_WORD, data, out=inside[1:-1])
+    borders = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = borders[::2], borders[1::2]
+    powers, inverse = _powers(1 << max(16, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * powers[: len(data)], out=sums[1:])
+    return starts, _mixed(_mixed((sums[ends] - sums[starts]) * inverse[starts]))
 
 
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
@@ -144,30 +157,41 @@ def frequent_shingles(docs: DataFrame, n_docs: int) -> np.ndarray:
     return np.sort(rows.column("shingle").to_numpy().view(np.uint64))
 
 
-def _keys(shingles: np.ndarray) -> np.ndarray:
-    """The keys of a sorted set: per group of ranges a hash of the smallest shingles in them."""
+def _keys(owner: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of sorted sets that follow one another, and the owner of each.
+
+    A key is a hash of the smallest shingles in a few ranges of values.
+    """
     if not len(shingles):
-        return shingles
-    ranges = (shingles >> np.uint64(64 - (RANGES - 1).bit_length())).astype(np.int64)
-    first = np.flatnonzero(np.append(True, np.diff(ranges) > 0))
+        return owner, shingles
+    ranges = owner * RANGES + (shingles >> np.uint64(64 - (RANGES - 1).bit_length())).astype(np.int64)
+    first = np.flatnonzero(np.append(True, ranges[1:] != ranges[:-1]))
     groups = ranges[first] // RANGES_PER_KEY
-    return _mixed(np.add.reduceat(_mixed(shingles[first]), np.flatnonzero(np.append(True, np.diff(groups) > 0))))
+    begin = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+    return owner[first[begin]], _mixed(np.add.reduceat(_mixed(shingles[first]), begin))
 
 
-def cluster_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Keys of which near duplicates share at least one.
+def cluster_keys(sets: list[np.ndarray], frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which near duplicates share at least one, with the number of the set that each belongs to.
 
     ``frequent`` shingles are left out; a set that consists of them by a
     quarter or more has the keys of the whole set besides.
     """
-    keys = [shingles] if len(shingles) <= SMALL_SET else []
+    sizes = np.array([len(s) for s in sets], np.int64)
+    owner, shingles = np.repeat(np.arange(len(sets)), sizes), np.concatenate([*sets, np.zeros(0, np.uint64)])
     common = np.zeros(len(shingles), bool)
     if len(frequent):
-        common = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
-    keys.append(_keys(shingles[~common]))
-    if 4 * common.sum() >= len(shingles):
-        keys.append(_keys(shingles))
-    return np.unique(np.concatenate(keys))
+        # Most shingles already differ from all frequent ones in their first 20 bits.
+        known = np.zeros(1 << 20, bool)
+        known[frequent >> np.uint64(44)] = True
+        maybe = np.flatnonzero(known[shingles >> np.uint64(44)])
+        near = np.minimum(np.searchsorted(frequent, shingles[maybe]), len(frequent) - 1)
+        common[maybe] = frequent[near] == shingles[maybe]
+    mostly = 4 * np.bincount(owner, common, len(sets)) >= np.maximum(sizes, 1)
+    small, mostly = (sizes <= SMALL_SET)[owner], mostly[owner]
+    parts = [(owner[small], shingles[small]), _keys(owner[~common], shingles[~common]),
+             _keys(owner[mostly], shingles[mostly])]
+    return np.concatenate([o for o, _ in parts]), np.concatenate([k for _, k in parts])
 
 
 def clusters(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -175,10 +199,9 @@ def clusters(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distinct = {_signature(s): cluster_keys(s, frequent) for s in _sets(batch) if len(s)}
-            if distinct:
-                nodes = np.repeat(np.array(list(distinct), np.int64), [len(s) for s in distinct.values()])
-                yield pa.record_batch({"key": _signed(np.concatenate(list(distinct.values()))), "node": nodes})
+            distinct = {_signature(s): s for s in _sets(batch) if len(s)}
+            owner, keys = cluster_keys(list(distinct.values()), frequent)
+            yield pa.record_batch({"key": _signed(keys), "node": np.array(list(distinct), np.int64)[owner]})
 
     with Stage(docs.sparkSession, "keys") as stage:
         rows = stage.put(docs.select("text").mapInArrow(run, "key bigint, node bigint"))
