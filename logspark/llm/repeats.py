@@ -7,18 +7,22 @@ depends on the string alone, so equal strings have equal pieces at their
 anchors.  Neighbouring strings mostly share an anchor.
 
 1. Anchors whose piece occurs once in the corpus are dropped.
-2. For the others, the bytes after the anchor and, backwards, those before it
+2. Anchors with the same bytes around them, all those of their strings, form a
+   *context*.  A common passage has few contexts however often it occurs.
+3. For each context, the bytes after the anchor and, backwards, those before it
    are sorted: by multikey quicksort, eight bytes at a time, to a shallow
    depth, and groups that agree further by blind tries, which look at the bytes
    where strings part and nowhere else.
-3. Sorted strings have known common prefixes.  A string of 200 bytes occurs
-   twice when two anchors agree far enough in both directions.
+4. Sorted strings have known common prefixes.  A string of 200 bytes occurs
+   twice when its context does, or when two contexts agree far enough in both
+   directions.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +35,10 @@ LENGTH, PIECE = 200, 64
 SHALLOW = 72
 #: Strings that a text is cut into at a time, by their starts; shorter texts are taken together.
 CUT = 1 << 18
-#: Anchors that one task sorts.
-BLOCK_ANCHORS = 40_000
+#: Contexts that one task sorts.
+BLOCK_CONTEXTS = 40_000
+#: Contexts whose places, or findings, travel to all executors; about 100 bytes each.
+BROADCAST_CONTEXTS = 300_000
 
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(0, 2**64, 256, np.uint64)
@@ -91,12 +97,18 @@ def _joined(parts: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray
 
 
 def text_anchors(texts: list[bytes]) -> Iterator[dict[str, np.ndarray]]:
-    """The anchors of texts: as ``anchors``, with places counted in each text, and ``text``: which one."""
+    """The anchors of texts: as ``anchors``, with places counted in each text, ``text``: which one, and ``context``.
+
+    ``context`` is a hash of all bytes of the anchor's strings and of the anchor's place in them.
+    """
     for data, owner, place in _pieces(texts):
         # A text cut in two has its parts in one owner only if no other stands between: part borders are set apart.
         border = np.cumsum(np.append(0, (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)))
         found = anchors(data, border)
-        yield {"text": owner[found["at"]], "key": found["key"].view(np.int64)} | {
+        raw = data.tobytes()
+        context = np.array([xxhash.xxh3_64_intdigest(raw[first : last + LENGTH], at - first) for at, first, last in zip(
+            *(found[k].tolist() for k in ("at", "first", "last")))], np.uint64)
+        yield {"text": owner[found["at"]], "key": found["key"].view(np.int64), "context": context.view(np.int64)} | {
             k: place[found[k]] for k in ("at", "first", "last")}
 
 
@@ -214,44 +226,55 @@ def repeated_offsets(before: list[bytes], after: list[bytes]) -> tuple[np.ndarra
 
 def _found_in_block(block: pa.Table) -> pa.Table:
     data = block.column("bytes").to_pylist()
-    at = block.column("at").to_numpy()
-    split = (at - block.column("first").to_numpy()).tolist()
+    split = block.column("split").to_numpy()
     low, high = repeated_offsets([b[:s][::-1] for b, s in zip(data, split)], [b[s:] for b, s in zip(data, split)])
-    found = low >= 0
-    return pa.table({"text_key": block.column("text_key").filter(pa.array(found)),
-                     "start": at[found] - high[found], "end": at[found] - low[found] + LENGTH})
+    again = block.column("n").to_numpy() > 1
+    low = np.where(again, split - np.array([len(b) for b in data]) + LENGTH, low)
+    high = np.where(again, split, high)
+    return block.select(["key", "context"]).append_column("low", pa.array(low)).append_column(
+        "high", pa.array(high)).filter(pa.array(low >= 0))
 
 
-def repeated_spans(texts: DataFrame, broadcast_rows: int) -> DataFrame:
+def repeated_spans(texts: DataFrame) -> DataFrame:
     """``(text_key, spans)`` for rows ``(text_key, text)``: where each text has bytes of strings that occur again."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
             for found in text_anchors([t.encode() for t in batch.column("text").to_pylist()]):
-                yield pa.record_batch({"key": found["key"], "text_key": keys[found["text"]], "at": found["at"],
-                                       "first": found["first"], "last": found["last"]})
+                yield pa.record_batch({"text_key": keys[found["text"]]} | {
+                    k: found[k] for k in ("key", "context", "at", "first", "last")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, key, places in zip(*(batch.column(c).to_pylist() for c in ("text", "text_key", "places"))):
+            for text, places in zip(*(batch.column(c).to_pylist() for c in ("text", "places"))):
                 data = text.encode()
                 yield pa.RecordBatch.from_pylist(
-                    [p | {"text_key": key, "bytes": data[p["first"] : p["last"] + LENGTH]} for p in places],
-                    pa.schema([("key", pa.int64()), ("text_key", pa.int64()), ("at", pa.int64()), ("first", pa.int64()),
+                    [p | {"split": p["at"] - p["first"], "bytes": data[p["first"] : p["last"] + LENGTH]} for p in places],
+                    pa.schema([("key", pa.int64()), ("context", pa.int64()), ("n", pa.int64()), ("split", pa.int64()),
                                ("bytes", pa.binary())]))
 
     with Stage(texts.sparkSession, "anchors") as stage:
-        every = stage.put(texts.mapInArrow(find, "key bigint, text_key bigint, at bigint, first bigint, last bigint"))
+        every = stage.put(texts.mapInArrow(
+            find, "text_key bigint, key bigint, context bigint, at bigint, first bigint, last bigint"))
         again = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-        places = settle(every.join(again, "key", "left_semi").groupBy("text_key").agg(
-            F.collect_list(F.struct("key", "at", "first", "last")).alias("places")))
-    blocks = int((places.agg(F.sum(F.size("places"))).first()[0] or 0) // BLOCK_ANCHORS) + 1
-    strings = texts.join(broadcast_if_small(places, broadcast_rows), "text_key").select(
-        "text_key", "text", "places").mapInArrow(cut, "key bigint, text_key bigint, at bigint, first bigint, bytes binary")
-    found = strings.groupBy(F.pmod("key", F.lit(blocks)).alias("block")).applyInArrow(
-        _found_in_block, "text_key bigint, start bigint, end bigint")
-    return found.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        shared = settle(every.join(again, "key", "left_semi"))
+    # One place stands for each context.
+    contexts = settle(shared.groupBy("key", "context").agg(
+        F.count("*").alias("n"), F.min(F.struct("text_key", "at", "first", "last")).alias("place")))
+    count = contexts.count()
+    places = contexts.select("place.text_key", F.struct("key", "context", "n", "place.at", "place.first", "place.last").alias(
+        "place")).groupBy("text_key").agg(F.collect_list("place").alias("places"))
+    if count <= BROADCAST_CONTEXTS:
+        places = F.broadcast(places)
+    found = settle(texts.join(places, "text_key").select("text", "places").mapInArrow(
+        cut, "key bigint, context bigint, n bigint, split bigint, bytes binary").groupBy(
+        F.pmod("key", F.lit(count // BLOCK_CONTEXTS + 1)).alias("block")).applyInArrow(
+        _found_in_block, "key bigint, context bigint, low bigint, high bigint"))
+    if count <= BROADCAST_CONTEXTS:
+        found = F.broadcast(found)
+    span = F.struct((F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + LENGTH).alias("end"))
+    return shared.join(found, ["key", "context"]).groupBy("text_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def _merged(spans: Column) -> Column:
@@ -281,7 +304,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     # Of equal texts one looks for its strings elsewhere; all are removed as a whole.
     few = broadcast_if_small(copied, broadcast_rows)
     single = long.join(few, "text_key", "left").where("n IS NULL OR doc_id <=> one").select("text_key", "text")
-    spans = settle(repeated_spans(single, broadcast_rows).select("text_key", _merged(F.col("spans")).alias("spans")))
+    spans = settle(repeated_spans(single).select("text_key", _merged(F.col("spans")).alias("spans")))
     size = F.octet_length("text").cast("long")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end")))
     marked = rows.join(broadcast_if_small(spans, broadcast_rows), "text_key", "left").join(few, "text_key", "left")
