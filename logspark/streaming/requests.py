@@ -1,12 +1,13 @@
 """Answering HTTP requests continuously as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logspark.operators.requests import classify_requests
 from logspark.schema import REQUEST_DDL
 from logspark.streaming import EVERY_AGE
-from logspark.streaming.sinks import start_file_sink
+from logspark.streaming.sinks import start_first_copies
 
 RESPONSE_COLUMNS = ["request_id", "status_code", "response_body", "outcome_line"]
 
@@ -19,26 +20,20 @@ def read_request_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def answered_requests(requests: DataFrame, copy_horizon: str = "1 hour") -> DataFrame:
-    """Each distinct request once, classified and answered.
-
-    Copies of a request share its ``received_at``; deduplication keeps each id
-    until the arrival watermark is ``copy_horizon`` past it, bounding state.
-    """
-    distinct = requests.withWatermark("received_at", copy_horizon).dropDuplicatesWithinWatermark(["request_id"])
-    return classify_requests(distinct).select(*RESPONSE_COLUMNS)
-
-
 def stream_handle_requests(requests: DataFrame, responses_path: str, log_path: str, checkpoint: str,
-                           copy_horizon: str = "1 hour", trigger: dict | None = None) -> list[StreamingQuery]:
+                           trigger: dict | None = None) -> StreamingQuery:
     """Classify and answer requests as they arrive; write responses and outcome log lines.
 
-    Two exactly-once file sinks: the responses (Parquet) and the function's
-    outcome log (text, one line per request).
+    Each request is answered once, however late it or a copy of it arrives.
+    The answers go to ``responses_path`` (read them with ``read_first_copies``),
+    the function's outcome log to ``log_path``: text, one line per request, in
+    a folder per micro-batch.
     """
-    answered = answered_requests(requests, copy_horizon)
-    base = checkpoint.rstrip("/")
-    q1 = start_file_sink(answered, responses_path, f"{base}/responses", trigger=trigger)
-    q2 = start_file_sink(answered.select("outcome_line"), log_path, f"{base}/outcome_log", fmt="text",
-                         trigger=trigger)
-    return [q1, q2]
+    answered = classify_requests(requests).select(*RESPONSE_COLUMNS, "received_at")
+
+    def write_log(answers: DataFrame, batch_id: int) -> None:
+        answers.select("outcome_line", F.lit(batch_id).alias("batch_id")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").text(log_path)
+
+    return start_first_copies(answered, "request_id", "received_at", F.col("received_at"), responses_path, checkpoint,
+                              then=write_log, trigger=trigger)
