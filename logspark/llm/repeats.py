@@ -257,8 +257,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     with Stage(texts.sparkSession, "anchors") as stage:
         every = stage.put(texts.mapInArrow(
             find, "text_key bigint, key bigint, context bigint, at bigint, first bigint, last bigint"))
-        again = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-        shared = settle(every.join(again, "key", "left_semi"))
+        # Saved before the join, so that Spark can split the anchors of a very frequent piece.
+        again = settle(every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+        shared = settle(every.join(broadcast_if_small(again, BROADCAST_CONTEXTS), "key", "left_semi"))
     # One place stands for each context.
     contexts = settle(shared.groupBy("key", "context").agg(
         F.count("*").alias("n"), F.min(F.struct("text_key", "at", "first", "last")).alias("place")))
