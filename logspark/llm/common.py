@@ -46,14 +46,3 @@ def fresh_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
-
-
-def without(docs: DataFrame, ids: DataFrame, id_col: str, broadcast_rows: int = 200_000) -> DataFrame:
-    """The rows of ``docs`` whose id is not in ``ids`` (one column of that name).
-
-    Up to ``broadcast_rows`` ids travel to the documents, so that texts stay
-    where they are; beyond it both sides are shuffled by id.
-    """
-    from logspark.operators.joins import broadcast_if_small
-
-    return docs.join(broadcast_if_small(settle(ids), broadcast_rows), id_col, "left_anti")

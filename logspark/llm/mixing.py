@@ -54,7 +54,7 @@ def targets(sources: DataFrame, share: float, max_copies: int = MAX_COPIES) -> D
 
 def mix_sources(docs: DataFrame, share: float = 1.5, weights: DataFrame | None = None, text: str = "text",
                 source: str = "source", doc_id: str = "doc_id", affinity: Column | None = None,
-                seed: int = 7) -> DataFrame:
+                seed: int = 7, draw_by: str | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``.
 
     ``copies`` says how often the mix holds the document, at most twice, and
@@ -62,13 +62,14 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: DataFrame | None =
     ``(source, weight)`` per source, weights above 0; by default 3, 1 and 2 in
     turn.  ``affinity`` (above 0, by default alike for all) raises a document's odds
     in the draw.  Documents without words take no part in it: they get the
-    whole copies only.  Null sources form one source.  Rows that repeat an id
+    whole copies only.  ``draw_by`` names the column that the random numbers
+    come from, by default the id.  Null sources form one source.  Rows that repeat an id
     and text are separate documents, ordered arbitrarily among themselves.
     """
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
         # From 1 to 2^52 in 2^52 + 1: never 0 or 1.
-        ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 12) + 1) / F.lit(2.0**52 + 1)).alias("u"),
+        ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(draw_by or doc_id)), 12) + 1) / F.lit(2.0**52 + 1)).alias("u"),
         (F.lit(1.0) if affinity is None else affinity.cast("double")).alias("affinity"))
     sized = settle(rows)
     sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
