@@ -46,6 +46,7 @@ UNKNOWN, LOOSENED = 0.2, 0.2
 
 _WORDS_ONLY = bytes(c + 32 if 0x41 <= c <= 0x5A else c if c >= 0x80 or 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A else 32
                     for c in range(256))
+_TOKEN = re.compile(r"[()]|[^\s()]+")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -54,60 +55,76 @@ def freedom(label: str) -> float:
     return FREEDOM.get(max((k for k in FREEDOM if label.startswith(k)), key=len, default=""), UNKNOWN)
 
 
-def evaluate(expression: str) -> tuple[list[str], float] | None:
-    """The licence labels of an expression and how freely it lets a text be used; null if it is not well formed."""
+def _apply(values: list[float], op: str) -> None:
+    right, left = values.pop(), values.pop()
+    values.append({"or": max, "and": min, "with": lambda a, b: min(1.0, a + LOOSENED)}[op](left, right))
+
+
+def _parse(tokens: list[str]) -> tuple[int, list[str], float]:
+    """The longest well-formed expression that ``tokens`` begin with: its length, labels and value.
+
+    One pass remembers the last place at which the expression was complete.
+    Outside parentheses at most one operator of each kind is pending, so
+    little has to be kept for it.
+    """
     values: list[float] = []
     labels: list[str] = []
     pending: list[str] = []
-
-    def apply() -> bool:
-        op = pending.pop()
-        if op == "(" or len(values) < 2:
-            return False
-        right, left = values.pop(), values.pop()
-        values.append({"or": max, "and": min, "with": lambda a, b: min(1.0, a + LOOSENED)}[op](left, right))
-        return True
-
-    operand_next = True
-    for token in re.findall(r"[()]|[^\s()]+", expression):
+    depth, operand_next = 0, True
+    complete = 0, 0, [], [0.0], []
+    for at, token in enumerate(tokens, 1):
         word = token.lower()
+        last: list[str] = []
+        n_labels = len(labels)
         if word in _BINDS:
             if operand_next:
-                return None
+                break
             while pending and pending[-1] != "(" and _BINDS[pending[-1]] >= _BINDS[word]:
-                if not apply():
-                    return None
+                _apply(values, pending.pop())
             pending.append(word)
             operand_next = True
-        elif word == ")":
-            while pending and pending[-1] != "(":
-                if not apply():
-                    return None
-            if operand_next or not pending:
-                return None
-            pending.pop()
+            continue
+        if word == ")":
+            if operand_next or not depth:
+                break
+            while (op := pending.pop()) != "(":
+                _apply(values, op)
+            depth -= 1
         elif not operand_next:
-            return None
+            break
         elif word == "(":
             pending.append(word)
+            depth += 1
+            continue
         else:
+            # At the end of an expression, a full stop or colon belongs to the prose.
+            ended = word.rstrip(".:")
             if not (pending and pending[-1] == "with"):
                 labels.append(word)
+                last = [ended]
             values.append(freedom(word))
             operand_next = False
+            if not ended or ended in _BINDS:
+                continue
+        if not depth:
+            complete = at, n_labels, last, values[:], pending[:]
+    length, n_labels, last, values, pending = complete
     while pending:
-        if not apply():
-            return None
-    return (labels, values[0]) if len(values) == 1 and not operand_next else None
+        _apply(values, pending.pop())
+    return length, labels[:n_labels] + last, values[0]
+
+
+def evaluate(expression: str) -> tuple[list[str], float] | None:
+    """The licence labels of an expression and how freely it lets a text be used; null if it is not well formed."""
+    tokens = _TOKEN.findall(expression)
+    length, labels, value = _parse(tokens)
+    return (labels, value) if length and length == len(tokens) else None
 
 
 def leading_expression(text: str) -> tuple[list[str], float] | None:
     """Evaluate the longest well-formed expression at the start of ``text``: prose may follow it on the line."""
-    tokens = re.findall(r"[()]|[^\s()]+", text)[:64]
-    for end in range(len(tokens), 0, -1):
-        if found := evaluate(" ".join(tokens[:end]).rstrip(".:")):
-            return found
-    return None
+    length, labels, value = _parse(_TOKEN.findall(text))
+    return (labels, value) if length else None
 
 
 def notices() -> ahocorasick.Automaton:
