@@ -33,7 +33,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ACCOUNT = re.compile(r"[ \t]*(?:(?:number|no|nr|is|code)\b\.?[ \t]*)?[:=#]?[ \t]*((?:[A-Za-z0-9]+[ -]?){0,8}[A-Za-z0-9]+)")
+_ACCOUNT = re.compile(r"[ \t]*(?:(?:number|no|nr|is|code)\b\.?[ \t]*)?[:=#]?[ \t]*((?:[A-Za-z0-9]+[ -]?){0,33}[A-Za-z0-9]+)")
 _LOGIN = re.compile(r"://([^\s/?#@:]+:[^\s/?#@]+)@")
 _DIGITS = frozenset("0123456789")
 
