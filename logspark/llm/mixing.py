@@ -52,6 +52,19 @@ def targets(sources: DataFrame, share: float, max_copies: int = MAX_COPIES) -> D
         open_level * F.col("weight"))).drop("level", "full")
 
 
+def edge_slices(slices: DataFrame) -> DataFrame:
+    """``(edge_of, edge, before)``: the slice in which a source reaches its rest, and the words in those below it.
+
+    ``slices`` has rows ``(of, slice, rest, words)``.  A source that draws less
+    than half a word takes no document, so it has no such slice.
+    """
+    before = F.coalesce(F.sum("words").over(Window.partitionBy("of").orderBy("slice").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    return slices.withColumn("before", before).where(
+        "rest >= 0.5 AND before <= rest AND before + words > rest").select(
+        F.col("of").alias("edge_of"), F.col("slice").alias("edge"), "before")
+
+
 def mix_sources(docs: DataFrame, share: float = 1.5, weights: DataFrame | None = None, text: str = "text",
                 source: str = "source", doc_id: str = "doc_id", affinity: Column | None = None,
                 seed: int = 7, draw_by: str | None = None) -> DataFrame:
@@ -91,10 +104,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: DataFrame | None =
 
     # Slices below the one in which the rest is reached are taken whole.
     slices = drawn.groupBy("of", "slice", "rest").agg(F.sum("size").alias("words"))
-    before = F.coalesce(F.sum("words").over(Window.partitionBy("of").orderBy("slice").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0))
-    edges = settle(slices.withColumn("before", before).where("before <= rest AND before + words > rest").select(
-        F.col("of").alias("edge_of"), F.col("slice").alias("edge"), "before"))
+    edges = settle(edge_slices(slices))
     placed = drawn.join(broadcast_if_small(edges, SOURCES_BROADCAST), F.col("source").eqNullSafe(F.col("edge_of")), "left")
     inside = placed.where("slice = edge")
     run = Window.partitionBy("source").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,6 +113,6 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: DataFrame | None =
     taken = F.when(F.col("size") > 0, F.col("extra").cast("int")).otherwise(0)
     return inside.withColumn("extra", filled <= F.col("rest")).unionByName(
         placed.where("edge IS NULL OR slice <> edge").withColumn(
-            "extra", F.coalesce(F.col("slice") < F.col("edge"), F.col("rest") > 0))
+            "extra", F.coalesce(F.col("slice") < F.col("edge"), F.col("rest") >= 0.5))
     ).withColumn("copies", (F.col("whole") + taken).cast("int")).select(
         "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
