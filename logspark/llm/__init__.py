@@ -12,6 +12,9 @@ Each module holds one operator over a table of documents or pages:
 - ``personal``  personal data in texts
 - ``licenses``  licence notices and expressions
 - ``urls``      allow and block rules for addresses
+- ``embeddings`` near duplicates among vectors
+- ``clusters``  k-means over vectors
+- ``chats``     conversations with missing, repeated or misattributed turns
 
 ``queries`` applies them to a folder of tables with production parameters.
 """

@@ -1,17 +1,35 @@
 """The operators applied to whole tables of a folder, with production parameters.
 
-Each function takes a session and the folder that holds ``documents.parquet``
-and ``pages.parquet`` and returns one row per document or page.  Where an
+Each function takes a session and the folder that holds ``documents.parquet``,
+``pages.parquet`` and ``embeddings.parquet`` and returns one row per document,
+page or vector; ``repaired_conversations`` takes a table of turns.  Where an
 operator gives texts, ids or spans, the function returns digests of them, which
 are small to keep and easy to compare between runs.
 """
 
+import hashlib
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logspark.llm import bpe, copies, licenses, mixing, personal, quality, repeats, similar, tokens, urls
+from logspark.llm import (
+    bpe,
+    chats,
+    clusters,
+    copies,
+    embeddings,
+    licenses,
+    mixing,
+    personal,
+    quality,
+    repeats,
+    similar,
+    tokens,
+    urls,
+)
 
 TOKEN_LIMIT = 1024
 
@@ -101,3 +119,66 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's near duplicates of the same label: how many, their group, and the one that stays."""
+    return embeddings.near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's cluster of 40, how far it lies from the centroid, and a digest of that."""
+    found = clusters.cluster_vectors(table(spark, tables_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of the texts of each conversation, joined by line feeds; its stretches come in order."""
+    now, digest = None, None
+    for batch in batches:
+        done = []
+        for conv_id, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "text"))):
+            if digest is None or conv_id != now:
+                done += [] if digest is None else [(now, digest.hexdigest())]
+                now, digest, between = conv_id, hashlib.sha256(), b""
+            if text is not None:
+                digest.update(between + text.encode())
+                between = b"\n"
+        yield pa.record_batch({"conv_id": pa.array([c for c, _ in done], batch.schema.field("conv_id").type),
+                               "repaired_sha256": pa.array([d for _, d in done], pa.string())})
+        kind = batch.schema.field("conv_id").type
+    if digest is not None:
+        yield pa.record_batch({"conv_id": pa.array([now], kind), "repaired_sha256": pa.array([digest.hexdigest()])})
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults of each conversation, the cheapest edits that mend it, their cost, and a digest of the result."""
+    found = chats.repair_conversations(turns).withColumn("text", F.when(F.size("messages") > 0, F.array_join(
+        F.transform("messages", lambda m: F.concat(m.role, F.lit(":"), m.text)), "\n")))
+    letters = {"blank": "b", "duplicate": "d", "truncated": "[SUAX]"}
+    counts = {name: F.regexp_count("turns", F.lit(letter)).cast("long") for name, letter in letters.items()}
+    gaps = lambda first, last, n: F.coalesce(last - first + 1 - n, F.lit(0)).alias("gaps")
+    result = ["conv_id", "gaps", *counts, "illegal", "cost", "audit", "repaired_sha256"]
+    found = found.withColumns(counts)
+    whole = found.where("NOT split").select(
+        "*", gaps(F.col("first_turn"), F.col("last_turn"), F.col("n_turns")),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("repaired_sha256")).select(result)
+
+    # Of conversations in several stretches, neighbours across their borders count too.
+    split = found.where("split")
+    order = Window.partitionBy("conv_id").orderBy("part")
+    before = F.lag(F.element_at("roles", -1)).over(order)
+    borders = split.select(
+        "*", (before.isNotNull() & ~F.concat(F.left(before, F.lit(1)), F.left(F.get("roles", F.lit(0)), F.lit(1))).isin(
+            *chats.LEGAL)).cast("long").alias("clash"),
+        F.coalesce(F.lag("last_turn").over(order) == F.col("first_turn"), F.lit(False)).cast("long").alias("shared"))
+    joined = borders.groupBy("conv_id").agg(
+        gaps(F.min("first_turn"), F.max("last_turn"), F.sum(F.col("n_turns") - F.col("shared"))),
+        *[F.sum(c).alias(c) for c in counts], F.sum(F.col("illegal") + F.col("clash")).alias("illegal"),
+        F.sum("cost").alias("cost"), F.array_join(F.transform(
+            F.array_sort(F.collect_list(F.struct("part", "audit"))), lambda s: s.audit), "").alias("audit"))
+    kind = turns.schema["conv_id"].dataType.simpleString()
+    digests = split.select("conv_id", "part", "text").repartition("conv_id").sortWithinPartitions(
+        "conv_id", "part").mapInArrow(_digests, f"conv_id {kind}, repaired_sha256 string").withColumnRenamed("conv_id", "id")
+    return whole.unionByName(joined.join(digests, F.col("conv_id").eqNullSafe(F.col("id"))).select(result))
