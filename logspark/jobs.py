@@ -10,7 +10,7 @@ next to their operators (``plans``, ``streaming``).
 from pyspark.sql import DataFrame, SparkSession
 
 from logspark.functions import enrich as _enrich
-from logspark.operators import delivery, filters, invocations, metrics, requests, search
+from logspark.operators import delivery, filters, incidents, invocations, metrics, requests, search
 from logspark.plans import tables
 from logspark.sources import audit, decode, envelopes, raw_objects
 
@@ -296,3 +296,15 @@ def quarantine_bad_objects(spark, tables_dir, quarantine_path=None):
 
 def resolve_input_prefix(spark, tables_dir):
     return raw_objects.resolve_input_prefixes(load(spark, tables_dir, "ingest_runs"))
+
+
+def peak_concurrency(spark, tables_dir):
+    return incidents.peak_concurrency(log_table(spark, tables_dir))
+
+
+def error_burst_minutes(spark, tables_dir, window_minutes=5, threshold_pct=50):
+    return incidents.error_burst_minutes(log_table(spark, tables_dir), window_minutes, threshold_pct)
+
+
+def log_message_patterns(spark, tables_dir):
+    return incidents.log_message_patterns(load(spark, tables_dir, "log_lines"))

@@ -2,28 +2,32 @@
 
 A run reads the files of one delivery day (``<base>/YYYY/MM/DD/``), decodes
 them, parses the envelopes with the declared schema, flattens them to events
-and enriches them to the 25 columns.  The batch is materialised with a
-reliable checkpoint before the table is touched, so a corrupt file fails the
-run while the table stays as it was, and the write never re-runs the decode.
+and enriches them to the 25 columns.  Decoded documents are saved before the
+table is touched, so a corrupt file fails the run while the table stays as it
+was, and the write never re-runs the decode.
 
 ``mode="merge"`` keeps history: existing rows equal in the eight event
-columns (nulls equal) to a batch row are replaced by the batch, and only the
-hour partitions the batch touches are rewritten.  Rerunning a day changes
-nothing.  ``mode="replace"`` replaces the whole table with the batch.
+columns (nulls equal) to a batch row are replaced by the batch.  Rerunning a
+day changes nothing.  ``mode="replace"`` replaces the whole table with the
+batch.  A table that does not exist yet is created with versions (see
+``versions``), so that a load which fails at any step leaves the one before.
 """
 
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspark.functions.enrich import enrich_log_lines
 from logspark.functions.time import hour_key, local_date
+from logspark.operators.joins import broadcast_if_small
+from logspark.plans import versions
 from logspark.plans.staging import Stage, checkpoint_dir
 from logspark.plans.tables import overwrite_partitions, require_database, table_exists, write_log_table
 from logspark.schema import EVENT_COLUMNS, LOG_TABLE_COLUMNS, PARTITION_COLUMNS
+from logspark.sources.audit import object_decode_audit
 from logspark.sources.decode import decode_objects, drop_empty_payloads
 from logspark.sources.envelopes import flatten_log_events, parse_envelopes
 from logspark.sources.raw_objects import resolve_input_prefix, resolve_input_prefixes, scan_raw_objects
@@ -45,9 +49,14 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark)
 
 
+def events_from_documents(docs: DataFrame, *keep: str) -> DataFrame:
+    """Decoded documents -> envelopes -> events, with the columns to ``keep``."""
+    return flatten_log_events(parse_envelopes(drop_empty_payloads(docs), keep), keep)
+
+
 def log_rows_from_documents(docs: DataFrame, tz: str = "UTC") -> DataFrame:
     """Decoded documents -> envelopes -> events -> the 25 log-table columns."""
-    return enrich_log_lines(flatten_log_events(parse_envelopes(drop_empty_payloads(docs))), tz)
+    return enrich_log_lines(events_from_documents(docs), tz)
 
 
 def log_rows_from_objects(objects: DataFrame, tz: str = "UTC", on_error: str = "fail",
@@ -71,7 +80,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def merge_into_log_table(batch: DataFrame, table: str) -> None:
     """Upsert a batch: drop existing rows matching a batch row's event columns, add the batch.
 
-    Only the hour partitions the batch touches are read and rewritten.  The
+    A table with versions gets a new one, and so does a table that does not
+    exist yet.  Of a plain table, only the hour partitions the batch touches are read and rewritten.  The
     batch's own repeats are kept.  The merged partitions are staged before
     the write so the overwrite never reads the files it replaces.  The
     anti join is keyed on the eight event columns (null-safe); the batch side
@@ -79,8 +89,8 @@ def merge_into_log_table(batch: DataFrame, table: str) -> None:
     """
     spark = batch.sparkSession
     require_database(spark, table)
-    if not table_exists(spark, table):
-        write_log_table(batch, table, mode="replace")
+    if _keeps_versions(spark, table):
+        versions.merge_rows(batch, table)
         return
     key = hour_key(*[F.col(c) for c in PARTITION_COLUMNS])
     # The touched hours: one small row per hour partition (catalog-sized, not data-sized).
@@ -98,44 +108,51 @@ def merge_into_log_table(batch: DataFrame, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def apply_batch(batch: DataFrame, table: str, mode: str = "merge") -> None:
-    if mode == "replace":
-        write_log_table(batch, table, mode="replace")
-    elif mode == "merge":
-        merge_into_log_table(batch, table)
-    else:
+def _keeps_versions(spark: SparkSession, table: str) -> bool:
+    """Whether a table has versions, as new ones do."""
+    return not table_exists(spark, table) or versions.is_versioned(spark, table)
+
+
+def apply_batch(batch: DataFrame, table: str, mode: str = "merge") -> int:
+    """Merge a batch into a table or replace the table with it; gives the number of its rows."""
+    spark = batch.sparkSession
+    if mode not in ("merge", "replace"):
         raise ValueError("mode must be 'merge' or 'replace'")
+    if _keeps_versions(spark, table):
+        return (versions.merge_rows if mode == "merge" else versions.replace_rows)(batch, table).count()
+    with Stage(spark, "batch") as stage:
+        staged = stage.put(batch)
+        if mode == "replace":
+            write_log_table(staged, table, mode="replace")
+        else:
+            merge_into_log_table(staged, table)
+        return staged.count()
 
 
 def ingest_prefix(spark: SparkSession, prefix: str, table: str, mode: str = "merge", tz: str = "UTC",
                   on_error: str = "fail", failed_path: str | None = None) -> IngestReport:
     """Load every raw file under ``prefix`` into ``table``; returns what it read and loaded.
 
-    Files are decoded once: the decoded documents are persisted (a lost
-    executor recomputes only its own files) while the per-file counts are
-    taken, then the enriched batch is staged as Parquet before the table is
-    touched.
+    Files are decoded once, and the decoded documents are saved in the shared
+    checkpoint folder for the time of the run.
     """
     require_database(spark, table)
-    checkpoint_dir(spark)
-    objects = scan_raw_objects(spark, prefix, include_empty=False)
-    n_files = count_files(spark, prefix)
-    docs = decode_objects(objects, True, on_error).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = docs.agg(
-            F.countDistinct(F.when(F.col("error").isNotNull(), F.col("object_path"))).alias("f"),
-        ).first()
-        if failed_path is not None and stats["f"]:
-            failed = docs.where(F.col("error").isNotNull()).select("object_path", "error").distinct()
+    return ingest_objects(scan_raw_objects(spark, prefix, include_empty=False), prefix, count_files(spark, prefix), table,
+                          mode, tz, on_error, failed_path)
+
+
+def ingest_objects(objects: DataFrame, prefix: str, n_files: int, table: str, mode: str = "merge", tz: str = "UTC",
+                   on_error: str = "fail", failed_path: str | None = None) -> IngestReport:
+    """Load raw files ``(object_path, content)`` into ``table``, reported as those of ``prefix``."""
+    spark = objects.sparkSession
+    with Stage(spark, "documents") as stage:
+        docs = stage.put(decode_objects(objects, True, on_error))
+        failed = docs.where(F.col("error").isNotNull()).select("object_path", "error").distinct()
+        n_failed = failed.agg(F.countDistinct("object_path")).first()[0]
+        if failed_path is not None and n_failed:
             failed.withColumn("prefix", F.lit(prefix)).write.mode("append").parquet(failed_path)
-        batch = log_rows_from_documents(docs, tz)
-        with Stage(spark, "batch") as stage:
-            staged = stage.put(batch)
-            n_rows = staged.count()
-            apply_batch(staged, table, mode)
-    finally:
-        docs.unpersist()
-    return IngestReport(prefix, "ok", n_files, int(stats["f"]), int(n_rows))
+        n_rows = apply_batch(log_rows_from_documents(docs, tz), table, mode)
+    return IngestReport(prefix, "ok", n_files, n_failed, n_rows)
 
 
 def ingest_day(spark: SparkSession, input_path: str, table: str, target_date: str | None = None,
@@ -164,54 +181,80 @@ def latest_copies(tagged: DataFrame, order_col: str) -> DataFrame:
     """Rows of the latest ``order_col`` value among rows equal in the eight event columns.
 
     Applying batches one after another with the merge rule leaves exactly
-    these rows (repeats within the winning batch kept).  A grouped ``max``
-    joined back on the event key: one shuffle, and AQE splits a hot key.
+    these rows (repeats within the winning batch kept).  Hashes tell which
+    rows may occur under several values; only those are compared in full.
     """
-    latest = tagged.groupBy(*[F.col(c).alias(f"_k_{c}") for c in EVENT_COLUMNS]).agg(
-        F.max(order_col).alias("_last")
-    )
-    match = [tagged[c].eqNullSafe(latest[f"_k_{c}"]) for c in EVENT_COLUMNS]
-    return tagged.join(latest, match).where(F.col(order_col) == F.col("_last")).select(*tagged.columns)
+    columns = tagged.columns
+    order = F.struct(order_col)
+    keyed = tagged.withColumn("_key", F.xxhash64(*EVENT_COLUMNS))
+    several = keyed.groupBy("_key").agg(F.min(order).alias("lo"), F.max(order).alias("hi")).where("lo <> hi").select("_key")
+    several = broadcast_if_small(several.checkpoint(), 1_000_000)
+    again = keyed.join(several, "_key", "left_semi")
+    latest = again.groupBy(*[F.col(c).alias(f"_{c}") for c in EVENT_COLUMNS]).agg(F.max(order).alias("_last"))
+    match = [again[c].eqNullSafe(latest[f"_{c}"]) for c in EVENT_COLUMNS]
+    return keyed.join(several, "_key", "left_anti").select(columns).unionByName(
+        again.join(latest, [*match, order == F.col("_last")]).select(columns))
 
 
 def ingest_days_merged(spark: SparkSession, prefixes: list[str], table: str, tz: str = "UTC",
                        on_error: str = "keep", failed_path: str | None = None) -> list[IngestReport]:
     """Load several day folders in order as if merged one after another, in one pass.
 
-    Each folder is decoded once (persisted while its counts are taken); the
+    Each folder is decoded once; the
     batches are tagged with their position, reduced to the latest copies per
     event, staged, and merged into the table with one partition-scoped write.
     """
     require_database(spark, table)
     checkpoint_dir(spark)
     n_files = [count_files(spark, p) for p in prefixes]
-    docs = [decode_objects(scan_raw_objects(spark, p, include_empty=False), True, on_error)
-            .persist(StorageLevel.MEMORY_AND_DISK) for p in prefixes]
-    try:
-        audit = None
-        for i, d in enumerate(docs):
-            part = d.select(F.lit(i).alias("_i"), "object_path", "error")
-            audit = part if audit is None else audit.unionByName(part)
-        stats = {r["_i"]: r for r in audit.groupBy("_i").agg(
-            F.countDistinct(F.when(F.col("error").isNotNull(), F.col("object_path"))).alias("f"),
-        ).collect()}
-        if failed_path is not None and any(r["f"] for r in stats.values()):
-            failed = audit.where(F.col("error").isNotNull()).select("_i", "object_path", "error").distinct()
+    with Stage(spark, "documents") as documents, Stage(spark, "days") as days:
+        decoded = [decode_objects(scan_raw_objects(spark, p, include_empty=False), True, on_error).withColumn("_i", F.lit(i))
+                   for i, p in enumerate(prefixes)]
+        docs = documents.put(reduce(DataFrame.unionByName, decoded))
+        failed = docs.where(F.col("error").isNotNull()).select("_i", "object_path", "error").distinct()
+        n_failed = {r["_i"]: r["n"] for r in failed.groupBy("_i").agg(F.countDistinct("object_path").alias("n")).collect()}
+        if failed_path is not None and n_failed:
             names = F.element_at(F.array(*[F.lit(p) for p in prefixes]), F.col("_i") + 1)
             failed.select("object_path", "error", names.alias("prefix")).write.mode("append").parquet(failed_path)
-        batch = None
-        for i, d in enumerate(docs):
-            rows = log_rows_from_documents(d, tz).withColumn("_i", F.lit(i))
-            batch = rows if batch is None else batch.unionByName(rows)
-        with Stage(spark, "days") as stage:
-            staged = stage.put(batch)
-            counts = {r["_i"]: r["count"] for r in staged.groupBy("_i").count().collect()}
-            merge_into_log_table(latest_copies(staged, "_i").drop("_i"), table)
-    finally:
-        for d in docs:
-            d.unpersist()
-    return [IngestReport(p, "ok", n_files[i], int(stats.get(i, {"f": 0})["f"]), int(counts.get(i, 0)))
-            for i, p in enumerate(prefixes)]
+        events = days.put(events_from_documents(docs, "_i"))
+        counts = {r["_i"]: r["count"] for r in events.groupBy("_i").count().collect()}
+        merge_into_log_table(enrich_log_lines(latest_copies(events, "_i"), tz), table)
+    return [IngestReport(p, "ok", n_files[i], n_failed.get(i, 0), counts.get(i, 0)) for i, p in enumerate(prefixes)]
+
+
+def missed_objects(objects: DataFrame, runs: DataFrame) -> DataFrame:
+    """The raw files that no run has read.
+
+    A run reads the files under its day's folder that are there when it
+    starts.  Every file is looked up by the folders it lies in, so files meet
+    only the runs of these, of which the latest counts.
+    """
+    read = resolve_input_prefixes(runs).where("valid").join(runs.select("run_id", "started_at"), "run_id").groupBy(
+        "prefix").agg(F.max("started_at").alias("read_until"))
+    depth = F.size(F.split("object_path", "/")) - 1
+    folders = F.transform(F.sequence(F.lit(1), depth), lambda n: F.concat(
+        F.array_join(F.slice(F.split("object_path", "/"), F.lit(1), n), "/"), F.lit("/")))
+    seen = objects.where(depth > 0).select("object_path", "modification_time", F.explode(folders).alias("prefix")).join(
+        broadcast_if_small(read, 100_000), "prefix").where(F.col("modification_time") <= F.col("read_until"))
+    return objects.join(seen.select("object_path").distinct(), "object_path", "left_anti")
+
+
+def load_missed_objects(objects: DataFrame, runs: DataFrame, table: str, tz: str = "UTC") -> DataFrame:
+    """Load the raw files that no run has read, and list them with what they held.
+
+    Files are merged as one batch per delivery day (the ``YYYY/MM/DD`` in their
+    path), in date order; running it again changes nothing.  Returns
+    ``object_path, modification_time, length, n_events, outcome``.
+    """
+    spark = objects.sparkSession
+    missed = missed_objects(objects.drop("content"), runs).checkpoint()
+    content = objects.select("object_path", "content").join(broadcast_if_small(missed.select("object_path"), 100_000), "object_path")
+    day = F.regexp_extract("object_path", "/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
+    with Stage(spark, "days") as stage:
+        events = stage.put(events_from_documents(decode_objects(content, True, "keep").withColumn("_day", day), "_day"))
+        merge_into_log_table(enrich_log_lines(latest_copies(events, "_day"), tz), table)
+    return missed.select("object_path", "modification_time", "length").join(
+        object_decode_audit(content).select("object_path", "n_events", "outcome"), "object_path")
 
 
 def backfill_days(spark: SparkSession, input_path: str, table: str, start, end, state_path: str,
@@ -291,11 +334,13 @@ def merge_log_batches(lines: DataFrame, table: str, tz: str = "UTC", batch_tz: s
     A line delivered twice within one batch stays twice; delivered in several
     batches, only the latest batch's copies remain.  Applying the batches one
     after another is equivalent to one pass that keeps, per event (eight
-    columns, nulls equal), the copies of its latest batch day; that pass is a
-    grouped ``max`` joined back on the event key, so the whole sequence costs
-    one shuffle and one partition-scoped merge into the table.
+    columns, nulls equal), the copies of its latest batch day, and one merge.
     """
     tagged = lines.withColumn("_batch_day", local_date(F.col("arrival_time"), batch_tz))
     winners = latest_copies(tagged, "_batch_day").drop("_batch_day")
+    batch = enrich_log_lines(winners, tz)
+    if _keeps_versions(lines.sparkSession, table):
+        versions.merge_rows(batch, table)
+        return
     with Stage(lines.sparkSession, "batches") as stage:
-        merge_into_log_table(stage.put(enrich_log_lines(winners, tz)), table)
+        merge_into_log_table(stage.put(batch), table)

@@ -55,7 +55,7 @@ def nested_causes(exc: BaseException, limit: int = MAX_CAUSES) -> list[str]:
     return out
 
 
-def _run_write(table: str, action) -> None:
+def run_write(table: str, action) -> None:
     try:
         action()
     except Exception as exc:
@@ -81,12 +81,12 @@ def write_log_table(df: DataFrame, table: str, mode: str = "replace") -> None:
         raise ValueError("mode must be 'replace' or 'append'")
     rows = log_table_rows(df).hint("rebalance", *PARTITION_COLUMNS)
     if mode == "append" and spark.catalog.tableExists(table):
-        _run_write(table, lambda: rows.write.insertInto(table))
+        run_write(table, lambda: rows.write.insertInto(table))
         return
 
     def replace(rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").format("parquet").partitionBy(*PARTITION_COLUMNS)
-        _run_write(table, lambda: writer.saveAsTable(table))
+        run_write(table, lambda: writer.saveAsTable(table))
 
     if not spark.catalog.tableExists(table):
         replace(rows)
@@ -94,7 +94,7 @@ def write_log_table(df: DataFrame, table: str, mode: str = "replace") -> None:
     # Overwriting drops the old table first, so everything that can fail in computing the rows comes before.
     with Stage(spark, "replacement") as stage:
         staged: list[DataFrame] = []
-        _run_write(table, lambda: staged.append(stage.put(log_table_rows(df))))
+        run_write(table, lambda: staged.append(stage.put(log_table_rows(df))))
         replace(staged[0].hint("rebalance", *PARTITION_COLUMNS))
 
 
@@ -124,7 +124,7 @@ def overwrite_partitions(df: DataFrame, table: str, hours: list[int | None] | No
         .format("parquet")
         .partitionBy(*PARTITION_COLUMNS)
     )
-    _run_write(table, lambda: writer.save(location))
+    run_write(table, lambda: writer.save(location))
     if hours is None or None in hours:
         spark.catalog.recoverPartitions(table)
     else:

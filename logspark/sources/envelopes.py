@@ -65,18 +65,19 @@ def envelope_array(payload: Column, valid: Column | None = None) -> Column:
     )
 
 
-def parse_envelopes(df: DataFrame) -> DataFrame:
+def parse_envelopes(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse documents into envelopes with the fixed, declared schema.
 
     One row per envelope: ``object_path, doc_index, element`` and the six
     envelope fields renamed to snake case.  Unknown keys are ignored; missing
     or null keys, and keys holding the wrong JSON type, are null.  Documents
     that are not JSON give no envelope.  When the frame carries the decoder's
-    ``is_json`` flag it is used instead of checking the syntax again.
+    ``is_json`` flag it is used instead of checking the syntax again.  Further
+    columns named in ``keep`` are carried along.
     """
     valid = F.col("is_json") if "is_json" in df.columns else None
     exploded = df.select(
-        "object_path", "doc_index",
+        "object_path", "doc_index", *keep,
         F.posexplode(envelope_array(F.col("payload"), valid)).alias("element", "env"),
     ).where(F.col("env").isNotNull())
     return exploded.select(
@@ -84,16 +85,18 @@ def parse_envelopes(df: DataFrame) -> DataFrame:
         "doc_index",
         F.col("element").cast("int").alias("element"),
         *[F.col("env")[src].alias(dst) for dst, src in ENVELOPE_COLUMNS.items()],
+        *keep,
     )
 
 
-def flatten_log_events(df: DataFrame) -> DataFrame:
+def flatten_log_events(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per log event with the envelope fields repeated (eight columns).
 
     Null or empty ``log_events`` gives no row; nothing is filtered or
-    deduplicated.
+    deduplicated.  Columns named in ``keep`` follow the eight.
     """
     ev = df.select(
+        *keep,
         "message_type",
         "owner",
         "log_group",
@@ -110,4 +113,5 @@ def flatten_log_events(df: DataFrame) -> DataFrame:
         F.col("ev.id").alias("event_id"),
         F.col("ev.timestamp").alias("event_timestamp"),
         F.col("ev.message").alias("event_message"),
+        *keep,
     )
