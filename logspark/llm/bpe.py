@@ -11,6 +11,7 @@ column, the layout that training jobs map into memory.
 
 import json
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ from logspark.llm.tokens import BATCH_CHARS, batches_by_size, cuts_before_spaces
 
 #: Where byte-level vocabularies cut a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces of text whose ids a worker remembers.
-REMEMBERED = 300_000
+#: Characters of text whose ids a worker remembers.
+REMEMBERED = 4_000_000
+#: Bytes that are merged in one flat array, and the longest word that takes part.
+FLAT_BYTES, FLAT_WORD = 1 << 19, 2_000
 _NONE = np.iinfo(np.int32).max
 
 
@@ -67,16 +70,63 @@ class Codec:
         order = np.argsort(keys, kind="stable")
         self.pair_keys, self.pair_ranks = keys[order], order.astype(np.int32)
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
+        self.ranks: dict[int, int] | None = None
         self.cut = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self.words = regex.compile(WORDS)
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.known_chars = 0
         self.pool, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one after another, and how many each has."""
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        start = size = 0
+        for end, word in enumerate([*words, None]):
+            long = word is not None and len(word) > FLAT_WORD
+            if start < end and (word is None or long or size + len(word) > FLAT_BYTES):
+                found = self.merge_flat(words[start:end])
+                ids.append(found[0])
+                counts.append(found[1])
+                start, size = end, 0
+            if long:
+                ids.append(self.merge_long(word))
+                counts.append(np.array([len(ids[-1])]))
+                start = end + 1
+            elif word is not None:
+                size += len(word)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """The ids of one long word.  A heap holds its pairs by rank, and a merge adds only the two pairs around it."""
+        if self.ranks is None:
+            self.ranks = dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist()))
+        ranks, size, merged = self.ranks, self.size, self.merged
+        symbols = self.of_byte[np.frombuffer(word, np.uint8)].tolist()
+        end = len(symbols)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        pairs = [(rank, i) for i in range(end - 1) if (rank := ranks.get(symbols[i] * size + symbols[i + 1])) is not None]
+        heapify(pairs)
+        while pairs:
+            rank, i = heappop(pairs)
+            j = after[i]
+            # Entries whose symbols have changed since are out of date.
+            if symbols[i] < 0 or j == end or ranks.get(symbols[i] * size + symbols[j]) != rank:
+                continue
+            symbols[i], symbols[j] = int(merged[rank]), -1
+            after[i] = k = after[j]
+            if k < end:
+                before[k] = i
+                if (rank := ranks.get(symbols[i] * size + symbols[k])) is not None:
+                    heappush(pairs, (rank, i))
+            if (h := before[i]) >= 0 and (rank := ranks.get(symbols[h] * size + symbols[i])) is not None:
+                heappush(pairs, (rank, h))
+        return np.array([s for s in symbols if s >= 0], np.uint32)
+
+    def merge_flat(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode_words``, in rounds over all words at once."""
         sizes = np.array([len(w) for w in words], np.int64)
         symbols = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), sizes)
@@ -129,6 +179,7 @@ class Codec:
         sizes = np.array([len(p) for p in of_pieces], np.int64)
         ends = np.append(0, np.cumsum(counts[flat]))[np.cumsum(sizes)] if len(flat) else np.zeros(len(sizes), np.int64)
         lengths = np.diff(np.append(0, ends))
+        self.known_chars += sum(map(len, pieces))
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.starts = np.append(self.starts, len(self.pool) + ends - lengths)
         self.lengths = np.append(self.lengths, lengths)
@@ -144,7 +195,7 @@ class Codec:
             pieces += [f" {p}" for p in rest]
             ends.append(len(pieces))
         new = set(pieces) - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
+        if self.known_chars + sum(map(len, new)) > REMEMBERED:
             self._forget()
             new = set(pieces)
         if new:
@@ -181,13 +232,33 @@ def encode_bpe(text: Column, tokenizer: str) -> Column:
         codec = Codec(content)
         for column in columns:
             found: list[bytes] = []
-            for texts in batches_by_size(column.to_pylist(), 2 * BATCH_CHARS):
+            for texts in batches_by_size(column.to_pylist(), BATCH_CHARS):
                 found += codec.encode(texts)
             yield pa.array(found, pa.binary())
 
     return encode(F.coalesce(text, F.lit("")))
 
 
+def encode_and_decode(text: Column, tokenizer: str) -> Column:
+    """The struct ``(ids, decoded)``: token ids as ``encode_bpe`` gives them, and the text that they decode to.
+
+    One worker does both with one vocabulary.
+    """
+    content = _read(tokenizer)
+
+    @F.arrow_udf("ids binary, decoded string")
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(content)
+        for column in columns:
+            found: list[bytes] = []
+            for texts in batches_by_size(column.to_pylist(), BATCH_CHARS):
+                found += codec.encode(texts)
+            yield pa.StructArray.from_arrays(
+                [pa.array(found, pa.binary()), pa.array(map(codec.decode, found), pa.string())], ["ids", "decoded"])
+
+    return run(F.coalesce(text, F.lit("")))
+
+
 def decode_bpe(ids: Column, tokenizer: str) -> Column:
     """The texts of columns that ``encode_bpe`` made; null ids give an empty text."""
     content = _read(tokenizer)
