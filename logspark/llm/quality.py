@@ -125,3 +125,20 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", i
     joined = measured.join(broadcast_if_small(rejected, broadcast_hosts), F.col(host).eqNullSafe(F.col(key)), "left")
     kept = ~F.col(into).base_failed & F.col(bad).isNull()
     return joined.withColumn(into, F.col(into).withField("kept", kept)).drop(key, bad)
+
+
+def document_verdicts(docs: DataFrame, text: str = "text", host: str = "source", into: str = "quality",
+                      max_rate: float = MAX_HOST_RATE, broadcast_hosts: int = 100_000) -> DataFrame:
+    """As ``judge_documents``, without the texts: these are read once, and only their measures are kept.
+
+    The struct ``into`` also has ``host_failure_rate``, the shrunk share of the
+    host's documents that fail by themselves.
+    """
+    measured = settle(text_measures(docs, text, into).drop(text))
+    key, rate, bad = (fresh_name(measured, c) for c in ("host_key", "host_rate", "host_rejected"))
+    verdicts = host_verdicts(measured.select(F.col(host).alias("host"), F.col(f"{into}.base_failed").alias("failed")),
+                             max_rate).select(F.col("host").alias(key), F.col("failure_rate").alias(rate),
+                                              F.col("rejected").alias(bad))
+    joined = measured.join(broadcast_if_small(verdicts, broadcast_hosts), F.col(host).eqNullSafe(F.col(key)), "left")
+    return joined.withColumn(into, F.col(into).withField("kept", ~F.col(into).base_failed & ~F.col(bad)).withField(
+        "host_failure_rate", F.col(rate))).drop(key, rate, bad)
