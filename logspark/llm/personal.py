@@ -10,6 +10,7 @@ Kinds, in this order:
 - ``email``, ``ip``, ``card`` (passes the Luhn check), ``phone`` (international)
 - ``account``: an identifier after a word such as "IBAN" or "passport"
 - ``login``: user name and password inside a URL
+- ``secret``: a password, token or key given after its name, or an access key with a known beginning
 """
 
 import re
@@ -20,21 +21,26 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "account", "login")
+KINDS = ("email", "ip", "card", "phone", "account", "login", "secret")
 BASE_KINDS = KINDS[:4]
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 #: Words that announce an identifier.
 CUES = ("iban", "passport", "social security", "ssn", "account number", "account no", "customer id", "tax id",
         "kontonummer", "steuernummer", "cuenta")
+#: Names of secrets, and how access keys begin.
+SECRETS = ("password", "passwd", "token", "secret", "api_key", "apikey", "access_key")
+KEY_STARTS = ("AKIA", "ASIA")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ACCOUNT = re.compile(r"[ \t]*(?:(?:number|no|nr|is|code)\b\.?[ \t]*)?[:=#]?[ \t]*((?:[A-Za-z0-9]+[ -]?){0,33}[A-Za-z0-9]+)")
+_ACCOUNT = re.compile(r"[ \t]*+(?:(?:number|no|nr|is|code)\b\.?[ \t]*+)?[:=#]?[ \t]*+((?:[A-Za-z0-9]+[ -]?){0,33}[A-Za-z0-9]+)")
 _LOGIN = re.compile(r"://([^\s/?#@:]+:[^\s/?#@]+)@")
+_SECRET = re.compile(r"""["']?[ \t]*+[:=][ \t]*+["']?([A-Za-z0-9+/_.~-]{8,}+)""")
+_KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 _DIGITS = frozenset("0123456789")
 
 
@@ -44,6 +50,11 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def at_most_255(number: str) -> bool:
+    number = number.lstrip("0")
+    return len(number) < 3 or len(number) == 3 and number <= "255"
+
+
 def account_length(value: str) -> int:
     """How many characters of ``value`` are an identifier: leading parts of upper-case letters and digits, 6 to 34
     in all, at least 5 of them digits.  0 if there is none."""
@@ -66,6 +77,11 @@ def anchors() -> ahocorasick.Automaton:
     for cue in CUES:
         for written in {cue, cue.upper(), cue.capitalize(), cue.title()}:
             found.add_word(written, "cue")
+    for name in SECRETS:
+        for written in {name, name.upper(), name.capitalize()}:
+            found.add_word(written, "secret")
+    for start in KEY_STARTS:
+        found.add_word(start, "key")
     found.make_automaton()
     return found
 
@@ -88,7 +104,7 @@ def personal_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[st
         if anchor == "digit":
             starts_run, last_digit = at != last_digit + 1, at
             if (starts_run or at == past["ip"]) and at >= past["ip"] and (m := _IP.match(text, at)):
-                take("ip", at, m.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups()))
+                take("ip", at, m.end(), all(at_most_255(p) for p in m.groups()))
             if at >= past["card"] and (m := _CARD.match(text, at)):
                 digits = m[0].replace(" ", "").replace("-", "")
                 take("card", at, m.end(), 13 <= len(digits) <= 19 and luhn(digits))
@@ -104,6 +120,12 @@ def personal_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[st
         elif anchor == "scheme":
             if m := _LOGIN.match(text, at - 2):
                 take("login", *m.span(1))
+        elif anchor == "secret":
+            if at >= past["secret"] and (m := _SECRET.match(text, at + 1)) and not _DIGITS.isdisjoint(m[1]):
+                take("secret", *m.span(1))
+        elif anchor == "key":
+            if at - 3 >= past["secret"] and (m := _KEY.match(text, at + 1)):
+                take("secret", at - 3, m.end())
         elif at >= past["account"] and (m := _ACCOUNT.match(text, at + 1)) and (n := account_length(m[1])):
             take("account", m.start(1), m.start(1) + n)
     return [(kind, *span) for kind in KINDS for span in spans[kind]]
