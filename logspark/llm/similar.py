@@ -17,7 +17,6 @@
    comparison per member, not one per pair.
 """
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,12 +61,17 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-@functools.cache
+_known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``count`` powers of the base modulo 2^64, and of its inverse."""
-    powers = [np.multiply.accumulate(np.append(np.uint64(1), np.full(count - 1, base, np.uint64)))
-              for base in (_BASE, pow(_BASE, -1, 2**64))]
-    return powers[0], powers[1]
+    if count not in _known_powers:
+        _known_powers.clear()
+        powers = [np.multiply.accumulate(np.append(np.uint64(1), np.full(count - 1, base, np.uint64)))
+                  for base in (_BASE, pow(_BASE, -1, 2**64))]
+        _known_powers[count] = powers[0], powers[1]
+    return _known_powers[count]
 
 
 def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
