@@ -27,7 +27,7 @@ def chunks(text: Column, pattern: str = CHUNK) -> Column:
 def with_recipes(docs: DataFrame, text: str, fingerprint: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """Add ``recipe``: for each chunk its fingerprint, and a number that tells apart strings which share one.
 
-    ``docs`` needs a column ``doc_id`` and must give the same rows when read again.
+    ``docs`` needs a column ``text_sha256``, which tells the texts apart, and must give the same rows when read again.
     """
     pieces = docs.select(F.explode(chunks(F.col(text))).alias("chunk")).select(
         fingerprint(F.col("chunk")).alias("print"), "chunk")
@@ -40,11 +40,11 @@ def with_recipes(docs: DataFrame, text: str, fingerprint: Callable[[Column], Col
     # Some fingerprints stand for several strings: number these and write the numbers into the recipes.
     variants = distinct.join(shared, "print", "left_semi").groupBy("print").agg(
         F.sort_array(F.collect_list("chunk")).alias("strings"))
-    placed = docs.select("doc_id", F.posexplode(chunks(F.col(text))).alias("at", "chunk")).withColumn(
+    placed = docs.select("text_sha256", F.posexplode(chunks(F.col(text))).alias("at", "chunk")).withColumn(
         "print", fingerprint(F.col("chunk"))).join(variants, "print")
-    numbers = placed.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct(
+    numbers = placed.groupBy("text_sha256").agg(F.map_from_entries(F.collect_set(F.struct(
         F.col("at"), F.array_position("strings", F.col("chunk")).cast("int")))).alias("numbers"))
-    return plain.join(numbers, "doc_id", "left").withColumn("recipe", F.transform("recipe", lambda c, i: c.withField(
+    return plain.join(numbers, "text_sha256", "left").withColumn("recipe", F.transform("recipe", lambda c, i: c.withField(
         "variant", F.coalesce(F.element_at("numbers", i), F.lit(0))))).drop("numbers")
 
 
@@ -59,8 +59,8 @@ def exact_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     in a group without other ids.  Other columns of ``docs`` are not used.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), normalize(F.coalesce(F.col(text), F.lit(""))).alias("text"))
-    recipes = with_recipes(texts, "text", fingerprint).select(
-        "doc_id", "recipe", F.sha2(F.col("text"), 256).alias("text_sha256"))
+    texts = texts.withColumn("text_sha256", F.sha2("text", 256))
+    recipes = with_recipes(texts, "text", fingerprint).select("doc_id", "recipe", "text_sha256")
     # Saved before the join, so that Spark can split the rows of a recipe that very many documents share.
     groups = settle(recipes.groupBy("recipe").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
