@@ -11,7 +11,7 @@ The draw depends on ids and a seed alone, so a rerun gives the same mix.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logspark.llm.common import WORD, settle
+from logspark.llm.common import WORD, settle, words
 from logspark.operators.joins import broadcast_if_small
 
 MAX_COPIES = 2
@@ -25,6 +25,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def variety(text: Column) -> Column:
+    """The share of a text's words that occur in it for the first time, 0.05 at least: low for lists and repetitions."""
+    found = words(text)
+    return F.greatest(F.coalesce(F.try_divide(F.size(F.array_distinct(found)), F.size(found)), F.lit(0.0)), F.lit(0.05))
+
+
 def cyclic_weights(sources: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0)) -> DataFrame:
     """Give the sources, in code point order and null last, the weights in turn."""
     place = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
@@ -72,8 +78,8 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: DataFrame | None =
 
     ``copies`` says how often the mix holds the document, at most twice, and
     ``taken`` is that times its size in words.  ``weights`` has a row
-    ``(source, weight)`` per source, weights above 0; by default 3, 1 and 2 in
-    turn.  ``affinity`` (above 0, by default alike for all) raises a document's odds
+    ``(source, weight)`` per source, weights above 0; the call fails if one is
+    missing.  By default they are 3, 1 and 2 in turn.  ``affinity`` (above 0, by default alike for all) raises a document's odds
     in the draw.  Documents without words take no part in it: they get the
     whole copies only.  ``draw_by`` names the column that the random numbers
     come from, by default the id.  Null sources form one source.  Rows that repeat an id
@@ -87,7 +93,9 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: DataFrame | None =
     sized = settle(rows)
     sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = cyclic_weights(sums) if weights is None else sums.join(
-        weights, sums.source.eqNullSafe(weights.source)).select(sums.source, "source_size", "weight")
+        weights, sums.source.eqNullSafe(weights.source), "left").select(
+        sums.source, "source_size", F.coalesce("weight", F.raise_error(F.concat(
+            F.lit("no weight for source "), F.coalesce(sums.source, F.lit("null")))).cast("double")).alias("weight"))
     plan = targets(weighted, share)
     whole = F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(MAX_COPIES))
     plan = settle(plan.withColumn("whole", F.when(F.col("source_size") > 0, whole).otherwise(0)).withColumn(

@@ -45,12 +45,16 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of each document's text, and whether to keep it by its own and its source's quality."""
-    return quality.judge_documents(table(spark, tables_dir, "documents")).select("doc_id", "quality.*")
+    return quality.document_verdicts(table(spark, tables_dir, "documents").select("doc_id", "text", "source")).select(
+        "doc_id", "quality.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often a mix half again as large as the corpus takes each document, sources weighing 3, 1 and 2 in turn."""
-    return mixing.mix_sources(table(spark, tables_dir, "documents"), share=1.5)
+    """How often a mix half again as large as the corpus takes each document, sources weighing 3, 1 and 2 in turn.
+
+    Of a source's documents, varied ones are more likely to be drawn than repetitive ones.
+    """
+    return mixing.mix_sources(table(spark, tables_dir, "documents"), share=1.5, affinity=mixing.variety(F.col("text")))
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,11 +67,9 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded(docs: DataFrame) -> DataFrame:
     """Per document the number of its tokens and digests of its ids and of the text decoded from them."""
-    path = tokenizer_file()
-    ids = docs.select("doc_id", bpe.encode_bpe(F.col("text"), path).alias("ids"))
-    return ids.withColumn("decoded", bpe.decode_bpe(F.col("ids"), path)).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return docs.select("doc_id", bpe.encode_and_decode(F.col("text"), tokenizer_file()).alias("found")).select(
+        "doc_id", (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
