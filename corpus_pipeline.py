@@ -77,11 +77,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    path = tokenizer_file()
-    ids = docs.withColumn("ids", bpe.encode_bpe(F.col("text"), path))
-    decoded = ids.withColumn("decoded", bpe.decode_bpe(F.col("ids"), path))
-    return decoded.select("doc_id", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
+    coded = docs.select("doc_id", "source", "text", bpe.encode_and_decode(F.col("text"), tokenizer_file()).alias("coded"))
+    return coded.select("doc_id", "source", "coded.ids", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
 
 
 STAGES = [
