@@ -9,7 +9,7 @@ enrichment inside one whole-stage-codegen projection.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logspark.functions.json import is_json_object
+from logspark.functions.json import json_object_texts
 from logspark.functions.time import local_wall_clock_ms, whole_seconds_ms
 from logspark.schema import APP_COLUMNS, EVENT_COLUMNS, LOG_TABLE_COLUMNS, REPORT_COLUMNS
 
@@ -52,12 +52,8 @@ def status_from_text(text: Column) -> Column:
 
 
 def app_field_exprs(message: Column) -> dict[str, Column]:
-    is_obj = is_json_object(message)
-    out = {}
-    for name, key in APP_KEYS.items():
-        out[name] = F.when(is_obj, F.get_json_object(message, f"$.{key}"))
-    out["status"] = F.when(is_obj, status_from_text(F.get_json_object(message, "$.status")))
-    return out
+    texts = json_object_texts(message, [*APP_KEYS.values(), "status"])
+    return {name: texts[key] for name, key in APP_KEYS.items()} | {"status": status_from_text(texts["status"])}
 
 
 def with_event_time(df: DataFrame) -> DataFrame:

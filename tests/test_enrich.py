@@ -126,3 +126,16 @@ def test_results_same_with_ansi_off(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert on == off
+
+
+@pytest.mark.parametrize("written, value", [
+    ("1.10", "1.10"), ("1e2", "1e2"), ("-0", "-0"), ("1e400", "1e400"), ("404", "404"), ('"1.10"', "1.10"), ("true", "true"),
+    ('{"a" : 1.50, "b": [1, 2.0, "3.10 \\" 4.0"]}', '{"a":1.50,"b":[1,2.0,"3.10 \\" 4.0"]}'), ("null", None),
+])
+def test_json_numbers_stay_as_written(spark, written, value):
+    assert enriched_row(spark, f'{{"ts": "a 1.0 \\" 2.0", "body": {written}, "status": 2.0}}')["body"] == value
+
+
+def test_status_is_read_from_its_text(spark):
+    assert [enriched_row(spark, f'{{"status": {s}}}')["status"] for s in ("404", '"404"', "404.9", "1e2", "true")] == [
+        404, 404, 404, None, None]
