@@ -10,7 +10,7 @@ column, the layout that training jobs map into memory.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -23,8 +23,10 @@ from logspark.llm.tokens import BATCH_CHARS, batches_by_size, cuts_before_spaces
 
 #: Where byte-level vocabularies cut a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of text whose ids a worker remembers.
-REMEMBERED = 4_000_000
+#: Bytes that the pieces of text may take whose ids a worker remembers, each counted with its place in the table.
+REMEMBERED, PLACE_BYTES = 64_000_000, 160
+#: Rows and characters that a worker encodes at once.
+STEP_ROWS, STEP_CHARS = 1000, BATCH_CHARS // 2
 #: Bytes that are merged in one flat array, and the longest word that takes part.
 FLAT_BYTES, FLAT_WORD = 1 << 19, 2_000
 _NONE = np.iinfo(np.int32).max
@@ -45,6 +47,11 @@ def gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return pool[np.arange(ends[-1]) + np.repeat(starts - (ends - lengths), lengths)]
 
 
+def held_bytes(pieces: Iterable[str]) -> int:
+    """About how much memory it takes to remember these pieces."""
+    return sum(PLACE_BYTES + len(p) for p in pieces)
+
+
 class Codec:
     """A byte-level vocabulary read from the content of a tokenizers ``.json`` file."""
 
@@ -77,7 +84,7 @@ class Codec:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.known_chars = 0
+        self.known_bytes = 0
         self.pool, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +186,7 @@ class Codec:
         sizes = np.array([len(p) for p in of_pieces], np.int64)
         ends = np.append(0, np.cumsum(counts[flat]))[np.cumsum(sizes)] if len(flat) else np.zeros(len(sizes), np.int64)
         lengths = np.diff(np.append(0, ends))
-        self.known_chars += sum(map(len, pieces))
+        self.known_bytes += held_bytes(pieces)
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.starts = np.append(self.starts, len(self.pool) + ends - lengths)
         self.lengths = np.append(self.lengths, lengths)
@@ -195,7 +202,7 @@ class Codec:
             pieces += [f" {p}" for p in rest]
             ends.append(len(pieces))
         new = set(pieces) - self.known.keys()
-        if self.known_chars + sum(map(len, new)) > REMEMBERED:
+        if self.known_bytes + held_bytes(new) > REMEMBERED:
             self._forget()
             new = set(pieces)
         if new:
@@ -244,19 +251,21 @@ def encode_and_decode(text: Column, tokenizer: str) -> Column:
 
     One worker does both with one vocabulary.
     """
-    content = _read(tokenizer)
+    return F.arrow_udf(_round_trip(_read(tokenizer)), "ids binary, decoded string")(F.coalesce(text, F.lit("")))
+
 
-    @F.arrow_udf("ids binary, decoded string")
+def _round_trip(content: bytes) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(content)
         for column in columns:
-            found: list[bytes] = []
-            for texts in batches_by_size(column.to_pylist(), BATCH_CHARS):
-                found += codec.encode(texts)
-            yield pa.StructArray.from_arrays(
-                [pa.array(found, pa.binary()), pa.array(map(codec.decode, found), pa.string())], ["ids", "decoded"])
-
-    return run(F.coalesce(text, F.lit("")))
+            parts = [pa.array([], pa.struct([("ids", pa.binary()), ("decoded", pa.string())]))]
+            for start in range(0, len(column), STEP_ROWS):
+                for texts in batches_by_size(column.slice(start, STEP_ROWS).to_pylist(), STEP_CHARS):
+                    ids = codec.encode(texts)
+                    parts.append(pa.StructArray.from_arrays(
+                        [pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())], ["ids", "decoded"]))
+            yield pa.concat_arrays(parts)
+    return run
 
 
 def decode_bpe(ids: Column, tokenizer: str) -> Column:
