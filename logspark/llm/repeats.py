@@ -9,11 +9,14 @@ anchors.  Neighbouring strings mostly share an anchor.
 1. Anchors whose piece occurs once in the corpus are dropped.
 2. Anchors with the same bytes around them, all those of their strings, form a
    *context*.  A common passage has few contexts however often it occurs.
-3. For each context, the bytes after the anchor and, backwards, those before it
+3. Contexts that occur twice repeat.  One that occurs once can share a string only
+   with contexts that agree with it in 68 bytes before the piece or in 68 after it.
+   Where there are none, no bytes have to be compared.
+4. For each context left, the bytes after the anchor and, backwards, those before it
    are sorted: by multikey quicksort, eight bytes at a time, to a shallow
    depth, and groups that agree further by blind tries, which look at the bytes
    where strings part and nowhere else.
-4. Sorted strings have known common prefixes.  A string of 200 bytes occurs
+5. Sorted strings have known common prefixes.  A string of 200 bytes occurs
    twice when its context does, or when two contexts agree far enough in both
    directions.
 """
@@ -31,6 +34,8 @@ from logspark.operators.joins import broadcast_if_small
 from logspark.plans.staging import Stage
 
 LENGTH, PIECE = 200, 64
+#: Half of what a string has besides its piece: so many bytes lie before the piece, or after it.
+SIDE = (LENGTH - PIECE) // 2
 #: Bytes up to which suffixes are sorted by multikey quicksort.
 SHALLOW = 72
 #: Strings that a text is cut into at a time, by their starts; shorter texts are taken together.
@@ -39,6 +44,8 @@ CUT = 1 << 18
 BLOCK_CONTEXTS = 40_000
 #: Contexts whose places, or findings, travel to all executors; about 100 bytes each.
 BROADCAST_CONTEXTS = 300_000
+#: 64-bit words of the filters that go before large joins.  They have this size for any corpus.
+FILTER_WORDS = 1 << 20
 
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(0, 2**64, 256, np.uint64)
@@ -54,6 +61,7 @@ def anchors(data: np.ndarray, owner: np.ndarray) -> dict[str, np.ndarray]:
     """Anchors of all 200-byte strings in ``data`` (under 2^20 bytes) that lie within one ``owner``.
 
     ``key`` is the hash of the piece at ``at``; the strings starting from ``first`` to ``last`` have that anchor.
+    ``left`` and ``right`` are hashes of the piece with 68 bytes before and after it, or 0 where the strings have fewer.
     """
     hashes, width = _BYTES[data], 1
     while width < PIECE:
@@ -71,7 +79,16 @@ def anchors(data: np.ndarray, owner: np.ndarray) -> dict[str, np.ndarray]:
     inside = owner[: len(at)] == owner[len(owner) - len(at) :]
     first = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (inside[1:] != inside[:-1])) & inside) if len(at) else at
     ends = np.flatnonzero(np.append((at[1:] != at[:-1]) | (inside[1:] != inside[:-1]), True) & inside) if len(at) else at
-    return {"key": hashes[at[first]], "at": at[first], "first": first, "last": ends}
+    at, last = at[first], len(hashes) - 1
+
+    def side(one: np.ndarray, two: np.ndarray, odd: int, enough: np.ndarray) -> np.ndarray:
+        # Two overlapping pieces cover the bytes; places outside the data belong to anchors without enough of them.
+        mixed = (hashes[np.clip(one, 0, last)] * _ODD + hashes[np.clip(two, 0, last)] + np.uint64(odd)) * _ODD
+        return np.where(enough, (mixed ^ (mixed >> np.uint64(31)) ^ hashes[at]) | np.uint64(1), np.uint64(0))
+
+    return {"key": hashes[at], "at": at, "first": first, "last": ends,
+            "left": side(at - SIDE, at - PIECE, 1, at - first >= SIDE),
+            "right": side(at + PIECE, at + SIDE, 2, ends + LENGTH - at - PIECE >= SIDE)}
 
 
 def _pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -108,7 +125,8 @@ def text_anchors(texts: list[bytes]) -> Iterator[dict[str, np.ndarray]]:
         raw = data.tobytes()
         context = np.array([xxhash.xxh3_64_intdigest(raw[first : last + LENGTH], at - first) for at, first, last in zip(
             *(found[k].tolist() for k in ("at", "first", "last")))], np.uint64)
-        yield {"text": owner[found["at"]], "key": found["key"].view(np.int64), "context": context.view(np.int64)} | {
+        yield {"text": owner[found["at"]], "context": context.view(np.int64)} | {
+            k: found[k].view(np.int64) for k in ("key", "left", "right")} | {
             k: place[found[k]] for k in ("at", "first", "last")}
 
 
@@ -235,6 +253,32 @@ def _found_in_block(block: pa.Table) -> pa.Table:
         "high", pa.array(high)).filter(pa.array(low >= 0))
 
 
+def _likely(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The rows whose hash ``name`` is in ``wanted``, and a few others.
+
+    The wanted hashes set bits in a filter of fixed size, so ``rows`` need not be shuffled to be told apart.
+    """
+    word, bit = F.shiftrightunsigned(name, 6).bitwiseAND(F.lit(FILTER_WORDS - 1)), F.col(name).bitwiseAND(F.lit(63)).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marks = settle(wanted.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("marks")))
+    return rows.withColumn("word", word).join(F.broadcast(marks), "word").where(
+        F.col("marks").bitwiseAND(mark) != 0).drop("word", "marks")
+
+
+def _with_company(contexts: DataFrame) -> DataFrame:
+    """``contexts`` with ``company``: whether others have the same bytes before or after the piece.
+
+    Contexts that occur twice repeat anyway, so they matter only to one that occurs once.
+    """
+    side = F.explode(F.array("left", "right")).alias("side")
+    met = settle(contexts.select("n", side).where("side <> 0").groupBy("side").agg(
+        F.count("*").alias("contexts"), F.min("n").alias("fewest")).where("contexts > 1 AND fewest = 1").select("side"))
+    met = broadcast_if_small(met, BROADCAST_CONTEXTS)
+    for name in ("left", "right"):
+        contexts = contexts.join(met.select(F.col("side").alias(name), F.lit(True).alias(f"{name}_met")), name, "left")
+    return contexts.select("key", "context", "n", "place", F.coalesce("left_met", "right_met", F.lit(False)).alias("company"))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``(text_key, spans)`` for rows ``(text_key, text)``: where each text has bytes of strings that occur again."""
 
@@ -243,7 +287,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             keys = batch.column("text_key").to_numpy()
             for found in text_anchors([t.encode() for t in batch.column("text").to_pylist()]):
                 yield pa.record_batch({"text_key": keys[found["text"]]} | {
-                    k: found[k] for k in ("key", "context", "at", "first", "last")})
+                    k: found[k] for k in ("key", "context", "left", "right", "at", "first", "last")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,26 +300,30 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     with Stage(texts.sparkSession, "anchors") as stage:
         every = stage.put(texts.mapInArrow(
-            find, "text_key bigint, key bigint, context bigint, at bigint, first bigint, last bigint"))
-        # Saved before the join, so that Spark can split the anchors of a very frequent piece.
-        again = settle(every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
-        shared = settle(every.join(broadcast_if_small(again, BROADCAST_CONTEXTS), "key", "left_semi"))
+            find, "text_key bigint, key bigint, context bigint, left bigint, right bigint, at bigint, first bigint, last bigint"))
+        shared = settle(_likely(every, every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
     # One place stands for each context.
-    contexts = settle(shared.groupBy("key", "context").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "at", "first", "last")).alias("place")))
-    count = contexts.count()
-    places = contexts.select("place.text_key", F.struct("key", "context", "n", "place.at", "place.first", "place.last").alias(
+    contexts = settle(_with_company(settle(shared.groupBy("key", "context").agg(
+        F.count("*").alias("n"), F.min(F.struct("text_key", "at", "first", "last")).alias("place"),
+        F.min("left").alias("left"), F.min("right").alias("right")))).where("company OR n > 1"))
+    alone = contexts.where("NOT company").select("key", "context", (F.col("place.at") - F.col("place.last")).alias("low"), (
+        F.col("place.at") - F.col("place.first")).alias("high"))
+    unclear = contexts.where("company")
+    count = unclear.count()
+    places = unclear.select("place.text_key", F.struct("key", "context", "n", "place.at", "place.first", "place.last").alias(
         "place")).groupBy("text_key").agg(F.collect_list("place").alias("places"))
     if count <= BROADCAST_CONTEXTS:
         places = F.broadcast(places)
-    found = settle(texts.join(places, "text_key").select("text", "places").mapInArrow(
+    else:
+        texts = _likely(texts, unclear.select("place.text_key"), "text_key")
+    compared = texts.join(places, "text_key").select("text", "places").mapInArrow(
         cut, "key bigint, context bigint, n bigint, split bigint, bytes binary").groupBy(
         F.pmod("key", F.lit(count // BLOCK_CONTEXTS + 1)).alias("block")).applyInArrow(
-        _found_in_block, "key bigint, context bigint, low bigint, high bigint"))
-    if count <= BROADCAST_CONTEXTS:
-        found = F.broadcast(found)
+        _found_in_block, "key bigint, context bigint, low bigint, high bigint")
+    found = broadcast_if_small(settle(compared.unionByName(alone)), BROADCAST_CONTEXTS)
     span = F.struct((F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + LENGTH).alias("end"))
-    return shared.join(found, ["key", "context"]).groupBy("text_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return shared.select("text_key", "key", "context", "at").join(found, ["key", "context"]).groupBy("text_key").agg(
+        F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def _merged(spans: Column) -> Column:
