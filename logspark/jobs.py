@@ -10,7 +10,7 @@ next to their operators (``plans``, ``streaming``).
 from pyspark.sql import DataFrame, SparkSession
 
 from logspark.functions import enrich as _enrich
-from logspark.operators import delivery, filters, incidents, invocations, metrics, requests, search
+from logspark.operators import delivery, filters, incidents, invocations, journeys, metrics, requests, search
 from logspark.plans import tables
 from logspark.sources import audit, decode, envelopes, raw_objects
 
@@ -308,3 +308,23 @@ def error_burst_minutes(spark, tables_dir, window_minutes=5, threshold_pct=50):
 
 def log_message_patterns(spark, tables_dir):
     return incidents.log_message_patterns(load(spark, tables_dir, "log_lines"))
+
+
+def _gateway_table(spark, tables_dir):
+    return _enrich.enrich_log_lines(load(spark, tables_dir, "gateway_lines"))
+
+
+def client_sessions(spark, tables_dir, gap_minutes=30):
+    return journeys.client_sessions(log_table(spark, tables_dir).unionByName(_gateway_table(spark, tables_dir)), gap_minutes)
+
+
+def gateway_to_function_mismatch(spark, tables_dir):
+    return journeys.gateway_to_function_mismatch(_gateway_table(spark, tables_dir), log_table(spark, tables_dir))
+
+
+def explain_failed_invocations(spark, tables_dir):
+    return journeys.explain_failed_invocations(log_table(spark, tables_dir))
+
+
+def replay_logged_requests(spark, tables_dir, folder):
+    return journeys.replay_logged_requests(log_table(spark, tables_dir), folder)
