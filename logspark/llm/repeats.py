@@ -302,16 +302,18 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         every = stage.put(texts.mapInArrow(
             find, "text_key bigint, key bigint, context bigint, left bigint, right bigint, at bigint, first bigint, last bigint"))
         shared = settle(_likely(every, every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
-    # One place stands for each context.
+    # One place stands for each context.  Its offsets are under 256, so they travel in one number with it.
+    spot = F.col("at") * 65536 + (F.col("at") - F.col("first")) * 256 + F.col("at") - F.col("last")
+    before, after = F.expr("place.spot div 256 % 256"), F.expr("place.spot % 256")
+    at = F.expr("place.spot div 65536")
     contexts = settle(_with_company(settle(shared.groupBy("key", "context").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "at", "first", "last")).alias("place"),
+        F.count("*").alias("n"), F.min(F.struct("text_key", spot.alias("spot"))).alias("place"),
         F.min("left").alias("left"), F.min("right").alias("right")))).where("company OR n > 1"))
-    alone = contexts.where("NOT company").select("key", "context", (F.col("place.at") - F.col("place.last")).alias("low"), (
-        F.col("place.at") - F.col("place.first")).alias("high"))
+    alone = contexts.where("NOT company").select("key", "context", after.alias("low"), before.alias("high"))
     unclear = contexts.where("company")
     count = unclear.count()
-    places = unclear.select("place.text_key", F.struct("key", "context", "n", "place.at", "place.first", "place.last").alias(
-        "place")).groupBy("text_key").agg(F.collect_list("place").alias("places"))
+    places = unclear.select("place.text_key", F.struct("key", "context", "n", at.alias("at"), (at - before).alias("first"), (at - after).alias(
+        "last")).alias("place")).groupBy("text_key").agg(F.collect_list("place").alias("places"))
     if count <= BROADCAST_CONTEXTS:
         places = F.broadcast(places)
     else:
@@ -321,9 +323,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         F.pmod("key", F.lit(count // BLOCK_CONTEXTS + 1)).alias("block")).applyInArrow(
         _found_in_block, "key bigint, context bigint, low bigint, high bigint")
     found = broadcast_if_small(settle(compared.unionByName(alone)), BROADCAST_CONTEXTS)
-    span = F.struct((F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + LENGTH).alias("end"))
-    return shared.select("text_key", "key", "context", "at").join(found, ["key", "context"]).groupBy("text_key").agg(
-        F.sort_array(F.collect_list(span)).alias("spans"))
+    # A span travels as one number as well: texts are shorter than 2^31 bytes, and spans than 512.
+    packed = (F.col("at") - F.col("high")) * 512 + F.col("high") - F.col("low") + LENGTH
+    spans = shared.select("text_key", "key", "context", "at").join(found, ["key", "context"]).groupBy("text_key").agg(
+        F.sort_array(F.collect_list(packed)).alias("spans"))
+    start = lambda s: F.shiftright(s, 9)
+    return spans.select("text_key", F.transform("spans", lambda s: F.struct(
+        start(s).alias("start"), (start(s) + s.bitwiseAND(F.lit(511))).alias("end"))).alias("spans"))
 
 
 def _merged(spans: Column) -> Column:
