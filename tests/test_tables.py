@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logspark import jobs
 from logspark.functions import enrich_log_lines
-from logspark.plans import ingest, tables
+from logspark.plans import ingest, staging, tables
 from logspark.schema import EVENT_COLUMNS, LOG_TABLE_COLUMNS, PARTITION_COLUMNS
 
 
@@ -190,3 +190,13 @@ def test_failed_replacement_keeps_the_old_table(spark, sf0001):
         tables.write_log_table(broken, f"{db}.t")
     spark.catalog.refreshTable(f"{db}.t")
     assert spark.table(f"{db}.t").count() == before > 0
+
+
+def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    """Rows that compress well do not pile up in one task, not even those of one key."""
+    monkeypatch.setattr(staging, "TASK_ROWS", 1000)
+    rows = spark.range(20_000).selectExpr("id", "int(if(id < 15000, 1, id % 7)) AS hour", "repeat('same text ', 20) AS text")
+    dealt = staging.deal_evenly(rows, ["hour"])
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 5000
+    assert staging.deal_evenly(rows.where("id < 0"), ["hour"]).count() == 0
