@@ -200,3 +200,12 @@ def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 5000
     assert staging.deal_evenly(rows.where("id < 0"), ["hour"]).count() == 0
+
+
+def test_tasks_of_many_keys_have_equally_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(staging, "TASK_ROWS", 1000)
+    rows = spark.range(40_000).selectExpr("id", "int(nullif(id % 90, 0)) AS hour")
+    dealt = staging.deal_evenly(rows, ["hour"])
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 40 and max(sizes) < 1200
+    assert dealt.distinct().count() == sum(sizes) == 40_000
